@@ -178,7 +178,8 @@ def walk_chains(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
 
 def collect_pages(pages: DataFrame) -> DataFrame:
     """Entries of every page of every chain, in chain and page order, without deduplicating."""
-    nodes = chain_nodes(pages)
+    ensure_checkpoint_dir(pages.sparkSession)
+    nodes = chain_nodes(pages).checkpoint()
     walks = walk_chains(nodes)
     entries = entry_rows(nodes.select("page_url", "fetched_at", "kind", "feed", "entries")).select(
         "page_url", "position", "entry_id"
@@ -188,7 +189,8 @@ def collect_pages(pages: DataFrame) -> DataFrame:
 
 def chain_health(pages: DataFrame) -> DataFrame:
     """Per start page: pages and entries reached, how the chain ends, and the stated total."""
-    nodes = chain_nodes(pages).withColumn("n_entries", F.size("entries"))
+    ensure_checkpoint_dir(pages.sparkSession)
+    nodes = chain_nodes(pages).withColumn("n_entries", F.size("entries")).drop("feed", "entries").checkpoint()
     walks = walk_chains(nodes)
     per = walks.join(nodes.select("page_url", "n_entries", "has_next", "next_href"), "page_url")
     agg = per.groupBy("start_url").agg(
