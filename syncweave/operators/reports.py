@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from syncweave.functions.presence import is_present
 from syncweave.operators.capture import CONTACT_TAG
 from syncweave.operators.queue import net_actions, pair_outcomes, replay_actions
+from syncweave.sources.feeds import attr, shred_documents
 from syncweave.sources.tables import CHILD_TABLES, KEYS, Sources
 
 NOTHING_TO_DO = "Nothing needed to be synchronized."
@@ -44,13 +45,13 @@ def run_totals(receipts: DataFrame) -> DataFrame:
 
 def sync_status(queue: DataFrame, receipts: DataFrame) -> DataFrame:
     """One row: last delivery time, rows queued, runs so far, distinct successful (run, queue) pairs."""
+    queued = queue.count()
     rec = receipts.agg(
         F.max("done_at").alias("last_sync"),
         F.count_distinct("run_id").alias("runs"),
         F.count_distinct(F.when(F.col("ok"), F.struct("run_id", "queue_id"))).alias("processed_total"),
     )
-    depth = queue.agg(F.count(F.lit(1)).alias("queued"))
-    return rec.crossJoin(depth).select("last_sync", "queued", "runs", "processed_total")
+    return rec.select("last_sync", F.lit(queued).cast("bigint").alias("queued"), "runs", "processed_total")
 
 
 # Declared widths of the queue's text columns, in characters.
@@ -114,10 +115,10 @@ def hot_contacts(
 ) -> DataFrame:
     """The k ids with the most logged changes (ties by id), their share of all tagged rows, and whether known."""
     counts = change_counts(change_log, entity_table)
-    total = counts.agg(F.sum("changes").alias("_total"))
+    total = counts.agg(F.sum("changes")).first()[0] or 0
     top = counts.orderBy(F.desc("changes"), F.asc("contact_id")).limit(k)
     known = contacts.select("contact_id", F.lit(True).alias("known"))
-    ranked = top.crossJoin(total).join(known, "contact_id", "left")
+    ranked = top.withColumn("_total", F.lit(total)).join(known, "contact_id", "left")
     w = Window.orderBy(F.desc("changes"), F.asc("contact_id"))
     return ranked.select(
         F.row_number().over(w).cast("int").alias("rank"),
@@ -256,3 +257,63 @@ def clean_sources(sources: Sources) -> tuple[Sources, dict[str, DataFrame]]:
         kept[name] = good.select(*cols)
         rejected[name] = bad.select(*cols)
     return Sources(**kept), rejected
+
+
+def error_items(receipts: DataFrame) -> DataFrame:
+    """One item per error element of each failed receipt's error document (exact copies once).
+
+    Text that is not well-formed XML, or holds no error element, gives one 'unparsed' item.
+    """
+    failed = receipts.filter(~F.col("ok")).distinct()
+    doc = shred_documents(F.col("error_xml"))
+    staged = failed.select("run_id", "queue_id", doc.alias("_d"))
+    errors = F.filter(F.col("_d.elements"), lambda e: e["local"] == F.lit("error"))
+    unparsed = F.array(
+        F.struct(
+            F.lit(None).cast("int").alias("error_code"),
+            F.lit("unparsed").alias("reason"),
+            F.lit(None).cast("string").alias("invalid_input"),
+        )
+    )
+    items = F.transform(
+        errors,
+        lambda e: F.struct(
+            attr(e, "errorCode").try_cast("int").alias("error_code"),
+            attr(e, "reason").alias("reason"),
+            attr(e, "invalidInput").alias("invalid_input"),
+        ),
+    )
+    chosen = F.when(F.coalesce(F.col("_d.ok"), F.lit(False)) & (F.size(errors) > 0), items).otherwise(unparsed)
+    return staged.select("run_id", "queue_id", F.explode(chosen).alias("i")).select("run_id", "queue_id", "i.*")
+
+
+def summarize_errors(receipts: DataFrame) -> DataFrame:
+    """Per (error code, reason): receipts carrying it, items, and the smallest invalid input."""
+    items = error_items(receipts)
+    return items.groupBy("error_code", "reason").agg(
+        F.count_distinct("run_id", "queue_id").alias("receipts"),
+        F.count(F.lit(1)).alias("items"),
+        F.min("invalid_input").alias("sample_input"),
+    )
+
+
+def changed_contacts_daily(change_log: DataFrame, entity_table: str = CONTACT_TAG, rsd: float = 0.01) -> DataFrame:
+    """Per day: exact tagged rows and an HLL++ estimate of distinct entities (relative sd ``rsd``)."""
+    tagged = change_log.filter(F.col("entity_table") == entity_table)
+    return tagged.groupBy(F.to_date("modified_date").alias("day")).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.approx_count_distinct("entity_id", rsd).cast("double").alias("approx_contacts"),
+    )
+
+
+def heavy_hitters(change_log: DataFrame, entity_table: str = CONTACT_TAG, share: float = 0.01) -> DataFrame:
+    """Ids holding at least ``share`` of all tagged rows.
+
+    Counts come from a partial aggregate (exact, so within any error bound); only the total
+    reaches the driver, and the threshold filter runs on the executors.
+    """
+    counts = change_counts(change_log, entity_table)
+    total = counts.agg(F.sum("changes")).first()[0] or 0
+    return counts.filter(F.col("changes") >= F.lit(share * total)).select(
+        "contact_id", F.col("changes").cast("double").alias("approx_changes")
+    )

@@ -400,3 +400,22 @@ def remote_id_conflicts_job(spark: SparkSession, location: str) -> DataFrame:
     return reports.remote_id_conflicts(read_table(spark, location, "sync_state"))
 
 
+
+
+def summarize_errors_job(spark: SparkSession, location: str) -> DataFrame:
+    return reports.summarize_errors(read_table(spark, location, "sync_receipts"))
+
+
+def approx_changed_contacts_daily_job(spark: SparkSession, location: str) -> DataFrame:
+    return reports.changed_contacts_daily(read_table(spark, location, "change_log"))
+
+
+def approx_hot_contacts_job(spark: SparkSession, location: str) -> DataFrame:
+    return reports.heavy_hitters(read_table(spark, location, "change_log"))
+
+
+# Contacts holding at least 1% of all contact changes.
+APPROX_HOT_CONTACTS_SQL = """
+WITH c AS (SELECT entity_id AS contact_id, COUNT(*) AS n FROM change_log WHERE entity_table = 'crm_contact' GROUP BY 1)
+SELECT contact_id, CAST(n AS DOUBLE) AS approx_changes FROM c WHERE n >= 0.01 * (SELECT SUM(n) FROM c)
+"""

@@ -124,8 +124,13 @@ def run_once(
     group_ids: Iterable[int] | None = None,
     default_watermark: dt.datetime = capture.DEFAULT_WATERMARK,
     target: bool = True,
+    captured_rows: DataFrame | None = None,
 ) -> DataFrame:
-    """One run; returns its one-row summary.  ``sources=None`` skips capture (a drain step)."""
+    """One run; returns its one-row summary.
+
+    ``sources=None`` skips capture (a drain step); ``captured_rows`` enqueues rows captured
+    elsewhere (a stream's micro-batch) instead of capturing by watermark.
+    """
     ver = current(store)
     if ver is None:
         raise RuntimeError("the store has no recorded run; seed it first")
@@ -138,7 +143,14 @@ def run_once(
     captured_n = 0
     next_watermark = watermark
     qv = ver.queue
-    if sources is not None:
+    if captured_rows is not None:
+        before = q.count()
+        q = queue.enqueue(q, captured_rows)
+        if target:
+            qv += 1
+            q = store.write(q, "queue", qv)
+        captured_n = q.count() - before
+    elif sources is not None:
         gate = queue.refill_gate(q, batch_size).first() if batch_size else None
         if gate is None or gate["capture"]:
             if group_ids is not None:

@@ -117,6 +117,28 @@ def shred_pages(xml: pd.Series) -> pd.DataFrame:
     return pd.DataFrame([shred_document(x) for x in xml], columns=["status", "feed", "entries"])
 
 
+DOCUMENT = T.StructType([T.StructField("ok", T.BooleanType()), T.StructField("elements", T.ArrayType(ELEMENT))])
+
+
+def shred_any(xml: str | None) -> dict:
+    """Any XML document: whether it is well-formed, and all its elements (root first)."""
+    if xml is None:
+        return {"ok": False, "elements": None}
+    text = xml[1:] if xml.startswith(BOM) else xml
+    try:
+        root = ET.fromstring(text)
+    except (ET.ParseError, ValueError):
+        return {"ok": False, "elements": None}
+    out: list = []
+    _flatten(root, out, -1, 0)
+    return {"ok": True, "elements": out}
+
+
+@pandas_udf(DOCUMENT)
+def shred_documents(xml: pd.Series) -> pd.DataFrame:
+    return pd.DataFrame([shred_any(x) for x in xml], columns=["ok", "elements"])
+
+
 def kind_of(page_url: Column) -> Column:
     """The path segment after '/feeds/' in the page URL, NULL without one."""
     k = F.regexp_extract(page_url, r"/feeds/([^/?#]+)", 1)
