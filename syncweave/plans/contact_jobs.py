@@ -419,3 +419,42 @@ APPROX_HOT_CONTACTS_SQL = """
 WITH c AS (SELECT entity_id AS contact_id, COUNT(*) AS n FROM change_log WHERE entity_table = 'crm_contact' GROUP BY 1)
 SELECT contact_id, CAST(n AS DOUBLE) AS approx_changes FROM c WHERE n >= 0.01 * (SELECT SUM(n) FROM c)
 """
+
+
+# Rows breaking keys or references, per (table, problem).
+VALIDATE_SOURCES_SQL = """
+WITH d AS (
+  SELECT 'contacts' AS table_name, COUNT(*) AS n FROM contacts
+   WHERE contact_id IN (SELECT contact_id FROM contacts GROUP BY 1 HAVING COUNT(*) > 1)
+  UNION ALL SELECT 'change_log', COUNT(*) FROM change_log
+   WHERE log_id IN (SELECT log_id FROM change_log GROUP BY 1 HAVING COUNT(*) > 1)
+  UNION ALL SELECT 'emails', COUNT(*) FROM emails
+   WHERE email_id IN (SELECT email_id FROM emails GROUP BY 1 HAVING COUNT(*) > 1)
+  UNION ALL SELECT 'phones', COUNT(*) FROM phones
+   WHERE phone_id IN (SELECT phone_id FROM phones GROUP BY 1 HAVING COUNT(*) > 1)
+  UNION ALL SELECT 'sync_state', COUNT(*) FROM sync_state
+   WHERE contact_id IN (SELECT contact_id FROM sync_state GROUP BY 1 HAVING COUNT(*) > 1)),
+r AS (
+  SELECT 'contacts' AS table_name, (SELECT COUNT(*) FROM contacts) - (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM contacts)) AS n
+  UNION ALL SELECT 'change_log', (SELECT COUNT(*) FROM change_log) - (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM change_log))
+  UNION ALL SELECT 'emails', (SELECT COUNT(*) FROM emails) - (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM emails))
+  UNION ALL SELECT 'phones', (SELECT COUNT(*) FROM phones) - (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM phones))
+  UNION ALL SELECT 'group_members', (SELECT COUNT(*) FROM group_members)
+                                    - (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM group_members))
+  UNION ALL SELECT 'sync_state', (SELECT COUNT(*) FROM sync_state) - (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM sync_state))),
+o AS (
+  SELECT 'emails' AS table_name, COUNT(*) AS n FROM emails WHERE contact_id NOT IN (SELECT contact_id FROM contacts)
+  UNION ALL SELECT 'phones', COUNT(*) FROM phones WHERE contact_id NOT IN (SELECT contact_id FROM contacts)
+  UNION ALL SELECT 'group_members', COUNT(*) FROM group_members WHERE contact_id NOT IN (SELECT contact_id FROM contacts)
+  UNION ALL SELECT 'sync_state', COUNT(*) FROM sync_state WHERE contact_id NOT IN (SELECT contact_id FROM contacts))
+SELECT table_name, 'duplicate_key' AS problem, CAST(n AS BIGINT) AS n_rows FROM d WHERE n > 0
+UNION ALL SELECT table_name, 'repeated_row', CAST(n AS BIGINT) FROM r WHERE n > 0
+UNION ALL SELECT table_name, 'orphan', CAST(n AS BIGINT) FROM o WHERE n > 0
+"""
+
+# Queue values longer than their declared widths.
+AUDIT_WIDTHS_SQL = " UNION ALL ".join(
+    f"SELECT queue_id, contact_id, '{c}' AS column_name, CAST(length({c}) AS INTEGER) AS value_length, {w} AS width "
+    f"FROM sync_queue WHERE length({c}) > {w}"
+    for c, w in reports.QUEUE_WIDTHS.items()
+)
