@@ -68,9 +68,9 @@ def occurrences(events: DataFrame, lo: dt.datetime, hi: dt.datetime) -> DataFram
     # Candidate occurrence numbers for fixed-step rules.
     k_lo_fixed = F.greatest(F.lit(0).cast("bigint"), F.ceil((F.lit(lo_us) - s_us) / step_us).cast("bigint"))
     k_hi_fixed = F.floor((F.lit(hi_us) - s_us) / step_us).cast("bigint")
-    # Monthly: months between the start and the window ends, with one month of slack each side.
-    lo_months = F.floor(F.months_between(_ts(lo), start)).cast("bigint") - 1
-    hi_months = F.ceil(F.months_between(_ts(hi), start)).cast("bigint") + 1
+    # Monthly: steps of ``interval`` months between the start and the window ends, with slack.
+    lo_months = F.floor((F.months_between(_ts(lo), start) - 1) / interval).cast("bigint")
+    hi_months = F.ceil((F.months_between(_ts(hi), start) + 1) / interval).cast("bigint")
     k_lo_month = F.greatest(F.lit(0).cast("bigint"), lo_months)
     k_lo = F.when(freq == "MONTHLY", k_lo_month).otherwise(k_lo_fixed)
     k_hi = F.when(freq == "MONTHLY", hi_months).otherwise(k_hi_fixed)
@@ -87,7 +87,7 @@ def occurrences(events: DataFrame, lo: dt.datetime, hi: dt.datetime) -> DataFram
     )
     k = F.col("_k")
     occ = F.when(
-        freq == "MONTHLY", F.col("start_at") + F.make_interval(F.lit(0), k.cast("int"))
+        freq == "MONTHLY", F.col("start_at") + F.make_interval(F.lit(0), (k * interval).cast("int"))
     ).otherwise(F.timestamp_micros(s_us + k * step_us))
     rec = ks.withColumn("occurrence_start", occ).filter(
         F.col("rule_until").isNull() | (F.col("occurrence_start") <= F.col("rule_until"))
