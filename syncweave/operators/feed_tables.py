@@ -197,13 +197,19 @@ def chain_health(pages: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("int").alias("pages"),
         F.sum("n_entries").cast("bigint").alias("entries"),
         F.max_by(F.struct("has_next", "next_href"), "page_seq").alias("_last"),
-        F.collect_set("page_url").alias("_members"),
     )
+    # The last page points back into its own chain: a join on (chain, page), no gathered lists.
+    in_chain = walks.select(
+        "start_url", F.col("page_url").alias("_next_href"), F.lit(True).alias("_in_chain")
+    ).distinct()
+    agg = agg.withColumn("_next_href", F.col("_last.next_href")).join(
+        in_chain, ["start_url", "_next_href"], "left"
+    ).drop("_next_href")
     good_urls = nodes.select(F.col("page_url").alias("_target"), F.lit(True).alias("_good"))
     agg = agg.join(good_urls, F.col("_last.next_href") == F.col("_target"), "left")
     end_state = (
         F.when(~F.col("_last.has_next"), "complete")
-        .when(F.array_contains("_members", F.col("_last.next_href")), "cycle")
+        .when(F.coalesce(F.col("_in_chain"), F.lit(False)), "cycle")
         .when(F.col("_good").isNull(), "broken")
         .otherwise("cycle")
     )

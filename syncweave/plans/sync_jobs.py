@@ -8,9 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from syncweave.functions.presence import is_present
-from syncweave.operators import capture, delivery, entries, queue
+from syncweave.operators import delivery, entries, queue
 from syncweave.plans import sync
 from syncweave.plans.contact_jobs import AS_OF, BATCH_SIZE
 from syncweave.plans.store import SyncStore
@@ -41,12 +41,13 @@ def sync_run_job(spark: SparkSession, location: str) -> DataFrame:
 def initial_backfill_job(spark: SparkSession, location: str) -> DataFrame:
     """First load of an empty directory from every Individual ever logged as changed."""
     store = _seeded_store(spark, location, "backfill", empty=True)
-    sources = read_sources(spark, location)
-    sync.run_once(spark, store, sources, AS_OF, None)
-    captured = capture.capture_all(sources, capture.DEFAULT_WATERMARK, AS_OF).select(
-        "contact_id", (~is_present("remote_id")).alias("created")
+    sync.run_once(spark, store, read_sources(spark, location), AS_OF, None)
+    # Every captured contact has exactly one row in the first batch; it is a create exactly
+    # when the contact had no present remote id.
+    receipts = store.read("receipts", 1, StructType.fromDDL(delivery.RECEIPT_DDL)).select(
+        "contact_id", (F.col("action") == "create").alias("created")
     )
-    return sync.present_directory(store).join(captured, "contact_id").select(
+    return sync.present_directory(store).join(receipts, "contact_id").select(
         "contact_id", *entries.DIRECTORY_FIELDS, "created"
     )
 
