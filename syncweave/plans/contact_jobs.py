@@ -458,3 +458,75 @@ AUDIT_WIDTHS_SQL = " UNION ALL ".join(
     f"FROM sync_queue WHERE length({c}) > {w}"
     for c, w in reports.QUEUE_WIDTHS.items()
 )
+
+
+def _present_sql(c: str) -> str:
+    return f"({c} IS NOT NULL AND {c} NOT IN ('', '0'))"
+
+
+_PHONE_WHERE = (
+    "CASE WHEN phone_location_id = 1 THEN 'home' WHEN phone_location_id IN (2, 3, 5) THEN 'work' ELSE 'other' END"
+)
+
+# Directory fields of a queue-shaped row, in SQL.
+ENTRY_FIELDS_SQL = f"""
+CASE WHEN {_present_sql('first_name')} THEN first_name END AS given_name,
+CASE WHEN {_present_sql('last_name')} THEN last_name END AS family_name,
+CASE WHEN {_present_sql('organization')} THEN organization END AS organization_name,
+CASE WHEN {_present_sql('job_title')} THEN job_title END AS job_title,
+CASE WHEN {_present_sql('email')} THEN email END AS email,
+CASE WHEN {_present_sql('email')} THEN
+  CASE WHEN email_location_id = 1 THEN 'home' WHEN email_location_id = 2 THEN 'work' ELSE 'other' END END
+  AS email_label,
+CASE WHEN {_present_sql('phone')} THEN
+  CASE WHEN {_present_sql('phone_ext')} THEN phone || ' x' || phone_ext ELSE phone END END AS phone_text,
+CASE WHEN {_present_sql('phone')} THEN
+  CASE WHEN phone_type_id = 1 THEN {_PHONE_WHERE}
+       WHEN phone_type_id = 2 THEN 'mobile'
+       WHEN phone_type_id = 3 THEN CASE {_PHONE_WHERE} WHEN 'home' THEN 'home_fax' WHEN 'work' THEN 'work_fax'
+                                   ELSE 'fax' END
+       WHEN phone_type_id = 4 THEN 'pager' ELSE 'other' END END AS phone_label"""
+
+_ROOT = f"{entries.DEFAULT_FEED_BASE}/{entries.effective_scope(entries.DEFAULT_SCOPE)}"
+_PROFILE_HEAD = entries.DEFAULT_PROFILE.partition("{cid}")[0]
+
+# Fields, profile link, method and URL of every replayed queue row.
+BUILD_ENTRIES_SQL = f"""
+WITH q AS (
+  SELECT *, LAG(is_deleted) OVER (PARTITION BY contact_id ORDER BY queue_id) AS prev_deleted FROM sync_queue),
+e AS (SELECT *, CASE WHEN prev_deleted IS NULL THEN COALESCE({_present_sql('remote_id')}, FALSE)
+                     ELSE NOT prev_deleted END AS present FROM q),
+a AS (SELECT *, {_ACTION_CASE} AS action FROM e)
+SELECT queue_id, contact_id, action, {ENTRY_FIELDS_SQL},
+       '{_PROFILE_HEAD}' || CAST(contact_id AS VARCHAR) AS profile_url,
+       CASE action WHEN 'create' THEN 'POST' WHEN 'update' THEN 'PUT' WHEN 'delete' THEN 'DELETE' END AS method,
+       CASE WHEN action = 'create' THEN '{_ROOT}/full'
+            WHEN action = 'update' AND {_present_sql('remote_id')} THEN '{_ROOT}/full/' || remote_id
+            WHEN action = 'delete' AND {_present_sql('remote_id')} THEN '{_ROOT}/base/' || remote_id END AS url
+FROM a
+"""
+
+# The stand-in directory after the whole queue's net actions.
+APPLY_TO_DIRECTORY_SQL = f"""
+WITH o AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY contact_id ORDER BY queue_id) AS rn_first,
+                     ROW_NUMBER() OVER (PARTITION BY contact_id ORDER BY queue_id DESC) AS rn_last FROM sync_queue),
+f AS (SELECT contact_id, COALESCE({_present_sql('remote_id')}, FALSE) AS present,
+             CASE WHEN {_present_sql('remote_id')} THEN remote_id END AS net_remote FROM o WHERE rn_first = 1),
+l AS (SELECT o.*, f.present, f.net_remote FROM o JOIN f USING (contact_id) WHERE rn_last = 1),
+n AS (SELECT contact_id, queue_id, net_remote, {_ACTION_CASE} AS action, {ENTRY_FIELDS_SQL} FROM l),
+d AS (SELECT contact_id, remote_id FROM sync_state WHERE {_present_sql('remote_id')})
+SELECT COALESCE(d.contact_id, n.contact_id) AS contact_id,
+       CASE WHEN n.action = 'create' THEN 'sw-' || CAST(n.contact_id AS VARCHAR) || '-' || CAST(n.queue_id AS VARCHAR)
+            WHEN n.action = 'update' THEN COALESCE(d.remote_id, n.net_remote) ELSE d.remote_id END AS remote_id,
+       CASE WHEN n.action IN ('create', 'update') THEN n.given_name END AS given_name,
+       CASE WHEN n.action IN ('create', 'update') THEN n.family_name END AS family_name,
+       CASE WHEN n.action IN ('create', 'update') THEN n.organization_name END AS organization_name,
+       CASE WHEN n.action IN ('create', 'update') THEN n.job_title END AS job_title,
+       CASE WHEN n.action IN ('create', 'update') THEN n.email END AS email,
+       CASE WHEN n.action IN ('create', 'update') THEN n.email_label END AS email_label,
+       CASE WHEN n.action IN ('create', 'update') THEN n.phone_text END AS phone_text,
+       CASE WHEN n.action IN ('create', 'update') THEN n.phone_label END AS phone_label
+FROM d FULL OUTER JOIN n ON n.contact_id = d.contact_id
+WHERE CASE WHEN n.action IS NULL OR n.action = 'noop' THEN d.contact_id IS NOT NULL ELSE n.action <> 'delete' END
+  AND (n.action IN ('create', 'update') OR n.action IS NULL OR n.action = 'noop')
+"""

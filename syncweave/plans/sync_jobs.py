@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from syncweave.operators import delivery, entries, queue
 from syncweave.plans import sync
+from syncweave.plans import contact_jobs
 from syncweave.plans.contact_jobs import AS_OF, BATCH_SIZE
 from syncweave.plans.store import SyncStore
 from syncweave.session import scratch_path
@@ -66,3 +67,12 @@ def deliver_actions_job(spark: SparkSession, location: str) -> DataFrame:
     receipts = delivery.deliver(actions, delivery.TableTargetWriter, 1, entries.DEFAULT_FEED_BASE + "/" + entries.DEFAULT_SCOPE)
     store = SyncStore(spark, scratch_path(spark, "deliver"))
     return store.write(receipts, "receipts", 1).select(*[F.col(c) for c in receipts.columns])
+
+
+# The first load: every captured Individual that is not deleted, with its directory fields.
+INITIAL_BACKFILL_SQL = f"""
+WITH cap AS ({contact_jobs.CAPTURE_ALL_SQL})
+SELECT contact_id, {contact_jobs.ENTRY_FIELDS_SQL},
+       NOT COALESCE(remote_id IS NOT NULL AND remote_id NOT IN ('', '0'), FALSE) AS created
+FROM cap WHERE NOT is_deleted
+"""

@@ -7,6 +7,7 @@ import pytest
 from compare import diff
 from syncweave.plans import contact_jobs as cj
 from syncweave.plans import landed_jobs as lj
+from syncweave.plans import sync_jobs as sj
 
 CASES = [
     (cj.sync_dry_run, cj.SYNC_DRY_RUN_SQL),
@@ -30,6 +31,9 @@ CASES = [
     (cj.hot_contacts_job, cj.HOT_CONTACTS_SQL),
     (cj.remote_id_conflicts_job, cj.REMOTE_ID_CONFLICTS_SQL),
     (cj.approx_hot_contacts_job, cj.APPROX_HOT_CONTACTS_SQL),
+    (cj.build_entries_job, cj.BUILD_ENTRIES_SQL),
+    (cj.apply_to_directory_job, cj.APPLY_TO_DIRECTORY_SQL),
+    (sj.initial_backfill_job, sj.INITIAL_BACKFILL_SQL),
     (lj.filter_time_range_job, lj.FILTER_TIME_RANGE_SQL),
     (lj.search_entries_job, lj.SEARCH_ENTRIES_SQL),
     (lj.filter_facets_job, lj.FILTER_FACETS_SQL),
