@@ -242,7 +242,7 @@ def cell_feed_values(pages: DataFrame) -> DataFrame:
             as_int(attr(cell, "row")).alias("row_no"),
             as_int(attr(cell, "col")).alias("col_no"),
             attr(cell, "inputValue").alias("input_value"),
-            trimmed(attr(cell, "numericValue")).try_cast("double").alias("numeric_value"),
+            _number(attr(cell, "numericValue")).alias("numeric_value"),
             cell["text"].alias("display_value"),
         ).alias("_v"),
     )
@@ -250,6 +250,15 @@ def cell_feed_values(pages: DataFrame) -> DataFrame:
     return last.select("feed_id", "cell", "_v.*")
 
 
+NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
+def _number(text: Column) -> Column:
+    """A finite number written in decimal or exponent notation, else NULL ('NaN' is not a number)."""
+    t = trimmed(text)
+    return F.when(t.rlike(NUMBER), t.try_cast("double"))
+
+
 def _last_per_key(pairs: Column) -> Column:
     """Keep, for each key, only its last (key, value) pair."""
     return F.filter(
