@@ -317,3 +317,33 @@ def heavy_hitters(change_log: DataFrame, entity_table: str = CONTACT_TAG, share:
     return counts.filter(F.col("changes") >= F.lit(share * total)).select(
         "contact_id", F.col("changes").cast("double").alias("approx_changes")
     )
+
+
+def sync_coverage(contacts: DataFrame, state: DataFrame) -> DataFrame:
+    """Per (contact type, deleted): contacts, how many hold a present remote id, and how many do not."""
+    ids = state.filter(is_present("remote_id")).select("contact_id", F.lit(True).alias("_synced"))
+    joined = contacts.select("contact_id", "contact_type", "is_deleted").join(ids, "contact_id", "left")
+    synced = F.coalesce(F.col("_synced"), F.lit(False))
+    return joined.groupBy("contact_type", "is_deleted").agg(
+        F.count(F.lit(1)).alias("contacts"),
+        F.count_if(synced).alias("synced"),
+        F.count_if(~synced).alias("unsynced"),
+    )
+
+
+def run_durations(receipts: DataFrame) -> DataFrame:
+    """Per run: first and last delivery time, seconds between them, distinct rows and rows per second."""
+    per = receipts.groupBy("run_id").agg(
+        F.min("done_at").alias("first_done"),
+        F.max("done_at").alias("last_done"),
+        F.count_distinct("queue_id").alias("rows"),
+    )
+    secs = (F.unix_micros(F.col("last_done").cast("timestamp")) - F.unix_micros(F.col("first_done").cast("timestamp"))) / 1e6
+    return per.select(
+        "run_id",
+        "first_done",
+        "last_done",
+        secs.alias("seconds"),
+        "rows",
+        F.when(secs > 0, F.col("rows") / secs).alias("rows_per_second"),
+    )

@@ -13,7 +13,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from syncweave.functions.presence import is_present
 from syncweave.operators import capture, directory, entries, queue, reports, state
 from syncweave.plans.store import SyncStore
 from syncweave.session import scratch_path
@@ -530,3 +529,36 @@ FROM d FULL OUTER JOIN n ON n.contact_id = d.contact_id
 WHERE CASE WHEN n.action IS NULL OR n.action = 'noop' THEN d.contact_id IS NOT NULL ELSE n.action <> 'delete' END
   AND (n.action IN ('create', 'update') OR n.action IS NULL OR n.action = 'noop')
 """
+
+
+def sync_coverage_job(spark: SparkSession, location: str) -> DataFrame:
+    """How much of the contact store the directory covers, per contact type and deletion state."""
+    return reports.sync_coverage(read_table(spark, location, "contacts"), read_table(spark, location, "sync_state"))
+
+
+# Contacts per (type, deleted) with and without a present remote id.
+SYNC_COVERAGE_SQL = f"""
+SELECT c.contact_type, c.is_deleted, COUNT(*) AS contacts,
+       COUNT(*) FILTER (WHERE s.contact_id IS NOT NULL) AS synced,
+       COUNT(*) FILTER (WHERE s.contact_id IS NULL) AS unsynced
+FROM contacts c
+LEFT JOIN (SELECT DISTINCT contact_id FROM sync_state WHERE {_present_sql('remote_id')}) s
+  ON s.contact_id = c.contact_id
+GROUP BY 1, 2
+"""
+
+
+def run_durations_job(spark: SparkSession, location: str) -> DataFrame:
+    """How long each run took to deliver, and its throughput."""
+    return reports.run_durations(read_table(spark, location, "sync_receipts"))
+
+
+# Per run: delivery window, rows and rows per second.
+RUN_DURATIONS_SQL = """
+WITH p AS (SELECT run_id, MIN(done_at) AS first_done, MAX(done_at) AS last_done, COUNT(DISTINCT queue_id) AS rows
+           FROM sync_receipts GROUP BY run_id)
+SELECT run_id, first_done, last_done, (epoch_us(last_done) - epoch_us(first_done)) / 1e6 AS seconds, rows,
+       CASE WHEN last_done > first_done THEN rows / ((epoch_us(last_done) - epoch_us(first_done)) / 1e6) END
+         AS rows_per_second
+FROM p
+"""

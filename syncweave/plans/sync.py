@@ -16,9 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from syncweave.functions.presence import is_present
 from syncweave.operators import capture, directory, entries, queue, state
-from syncweave.operators.delivery import RECEIPT_DDL
 from syncweave.operators.reports import summary_message
 from syncweave.plans.store import SyncStore
 from syncweave.sources.tables import Sources, schema_of

@@ -2,7 +2,6 @@
 
 import xml.etree.ElementTree as ET
 
-from pyspark.sql import functions as F
 
 from syncweave.functions.labels import email_label, phone_label, phone_text
 from syncweave.functions.presence import blank_to_null, is_present

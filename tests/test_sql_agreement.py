@@ -32,6 +32,8 @@ CASES = [
     (cj.remote_id_conflicts_job, cj.REMOTE_ID_CONFLICTS_SQL),
     (cj.approx_hot_contacts_job, cj.APPROX_HOT_CONTACTS_SQL),
     (cj.build_entries_job, cj.BUILD_ENTRIES_SQL),
+    (cj.sync_coverage_job, cj.SYNC_COVERAGE_SQL),
+    (cj.run_durations_job, cj.RUN_DURATIONS_SQL),
     (cj.apply_to_directory_job, cj.APPLY_TO_DIRECTORY_SQL),
     (sj.initial_backfill_job, sj.INITIAL_BACKFILL_SQL),
     (lj.filter_time_range_job, lj.FILTER_TIME_RANGE_SQL),
