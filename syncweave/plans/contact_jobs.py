@@ -172,12 +172,18 @@ def primary_contact_points_job(spark: SparkSession, location: str) -> DataFrame:
 
 
 def validate_sources_job(spark: SparkSession, location: str) -> DataFrame:
-    """Counts of rows that break keys or references; offending rows go to a quarantine folder."""
+    """Counts of rows that break keys or references.
+
+    Offending rows go to a quarantine folder per source, and the clean rows are written as a
+    store location of their own, which capture then reads instead of the raw tables.
+    """
     sources = _sources(spark, location)
-    _, rejected = reports.clean_sources(sources)
-    root = scratch_path(spark, "source-quarantine")
+    clean, rejected = reports.clean_sources(sources)
+    root = scratch_path(spark, "validated")
     for name, bad in rejected.items():
-        bad.write.mode("errorifexists").parquet(f"{root}/{name}")
+        bad.write.mode("errorifexists").parquet(f"{root}/quarantine/{name}")
+    for name in ("contacts", "change_log", "emails", "phones", "group_members", "sync_state"):
+        getattr(clean, name).write.mode("errorifexists").parquet(f"{root}/clean/{name}.parquet")
     return reports.validate_sources(sources)
 
 
