@@ -129,7 +129,32 @@ def run_once(
     ``sources=None`` skips capture (a drain step); ``captured_rows`` enqueues rows captured
     elsewhere (a stream's micro-batch) instead of capturing by watermark.
     """
-    ver = current(store)
+    row, _ = run_step(
+        spark, store, sources, as_of, batch_size, group_ids, default_watermark, target, captured_rows
+    )
+    out = spark.createDataFrame(
+        [row], "captured BIGINT, created BIGINT, updated BIGINT, deleted BIGINT, processed BIGINT, watermark TIMESTAMP_NTZ"
+    )
+    return out.withColumn(
+        "message", summary_message(F.col("created"), F.col("updated"), F.col("deleted"), F.col("processed"))
+    )
+
+
+def run_step(
+    spark: SparkSession,
+    store: SyncStore,
+    sources: Sources | None,
+    as_of: dt.datetime | None,
+    batch_size: int | None = queue.DEFAULT_BATCH_SIZE,
+    group_ids: Iterable[int] | None = None,
+    default_watermark: dt.datetime = capture.DEFAULT_WATERMARK,
+    target: bool = True,
+    captured_rows: DataFrame | None = None,
+    versions: Versions | None = None,
+) -> tuple[tuple, Versions | None]:
+    """One run: its summary figures (captured, created, updated, deleted, processed, watermark)
+    and the versions it recorded.  ``versions`` saves a read of the runs table."""
+    ver = versions or current(store)
     if ver is None:
         raise RuntimeError("the store has no recorded run; seed it first")
     watermark = ver.watermark or default_watermark
@@ -179,24 +204,19 @@ def run_once(
         F.count_if(F.col("action") == "delete").alias("deleted"),
         F.count(F.lit(1)).alias("processed"),
     ).first()
+    new_ver = None
     if target:
         store.record_run(run_id, next_watermark, captured_n, totals["processed"], qv, ver.state + 1, ver.directory + 1)
-    row = [
-        (
-            int(captured_n),
-            int(totals["created"]),
-            int(totals["updated"]),
-            int(totals["deleted"]),
-            int(totals["processed"]),
-            next_watermark,
-        )
-    ]
-    out = spark.createDataFrame(
-        row, "captured BIGINT, created BIGINT, updated BIGINT, deleted BIGINT, processed BIGINT, watermark TIMESTAMP_NTZ"
-    )
-    return out.withColumn(
-        "message", summary_message(F.col("created"), F.col("updated"), F.col("deleted"), F.col("processed"))
+        new_ver = Versions(run_id, next_watermark, qv, ver.state + 1, ver.directory + 1)
+    row = (
+        int(captured_n),
+        int(totals["created"]),
+        int(totals["updated"]),
+        int(totals["deleted"]),
+        int(totals["processed"]),
+        next_watermark,
     )
+    return row, new_ver
 
 
 def present_directory(store: SyncStore) -> DataFrame:
@@ -207,12 +227,20 @@ def present_directory(store: SyncStore) -> DataFrame:
 def drain(
     spark: SparkSession, store: SyncStore, batch_size: int | None = queue.DEFAULT_BATCH_SIZE, max_runs: int = 1_000_000
 ) -> DataFrame:
-    """Run batches with no capture until the queue is empty; resumes from the last recorded run."""
+    """Run batches with no capture until the queue is empty; resumes from the last recorded run.
+
+    Every write to a table target succeeds, so each run removes exactly the rows it
+    processed; the queue is counted once and the loop stops when nothing is left.
+    """
+    ver = current(store)
+    remaining = _read(store, "queue", ver.queue, schema_of("sync_queue")).count()
     for _ in range(max_runs):
-        ver = current(store)
-        if _read(store, "queue", ver.queue, schema_of("sync_queue")).isEmpty():
+        if remaining <= 0:
             return present_directory(store)
-        run_once(spark, store, None, None, batch_size)
+        row, ver = run_step(spark, store, None, None, batch_size, versions=ver)
+        if row[4] == 0:
+            raise RuntimeError("a drain run processed no rows")
+        remaining -= row[4]
     raise RuntimeError("queue not drained within max_runs")
 
 

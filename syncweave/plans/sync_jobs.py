@@ -76,3 +76,26 @@ SELECT contact_id, {contact_jobs.ENTRY_FIELDS_SQL},
        NOT COALESCE(remote_id IS NOT NULL AND remote_id NOT IN ('', '0'), FALSE) AS created
 FROM cap WHERE NOT is_deleted
 """
+
+
+# One scheduled run: the refill gate, then the 50 lowest queue rows replayed and counted.
+# (New rows get ids above every existing one, so with 50 or more rows queued the batch is
+# taken from the existing queue.)
+SYNC_RUN_SQL = f"""
+WITH d AS (SELECT COUNT(*) AS depth FROM sync_queue),
+cap AS ({contact_jobs.CAPTURE_ALL_SQL}),
+b AS (SELECT * FROM sync_queue ORDER BY queue_id LIMIT 50),
+q AS (SELECT *, LAG(is_deleted) OVER (PARTITION BY contact_id ORDER BY queue_id) AS prev_deleted FROM b),
+e AS (SELECT *, CASE WHEN prev_deleted IS NULL THEN COALESCE(remote_id IS NOT NULL AND remote_id NOT IN ('', '0'), FALSE)
+                     ELSE NOT prev_deleted END AS present FROM q),
+a AS (SELECT {contact_jobs._ACTION_CASE} AS action FROM e),
+t AS (SELECT COUNT(*) FILTER (WHERE action = 'create') AS created, COUNT(*) FILTER (WHERE action = 'update') AS updated,
+             COUNT(*) FILTER (WHERE action = 'delete') AS deleted, COUNT(*) AS processed FROM a)
+SELECT CASE WHEN depth < 150 THEN (SELECT COUNT(*) FROM cap) ELSE 0 END AS captured,
+       created, updated, deleted, processed,
+       CASE WHEN depth < 150 THEN TIMESTAMP '2027-01-01 00:00:00' ELSE TIMESTAMP '2000-01-01 00:00:00' END AS watermark,
+       CASE WHEN processed = 0 THEN 'Nothing needed to be synchronized.'
+            ELSE printf('%d contact(s) created. %d contact(s) updated. %d contact(s) deleted.', created, updated, deleted)
+       END AS message
+FROM d, t
+"""

@@ -36,6 +36,7 @@ CASES = [
     (cj.run_durations_job, cj.RUN_DURATIONS_SQL),
     (cj.apply_to_directory_job, cj.APPLY_TO_DIRECTORY_SQL),
     (sj.initial_backfill_job, sj.INITIAL_BACKFILL_SQL),
+    (sj.sync_run_job, sj.SYNC_RUN_SQL),
     (lj.filter_time_range_job, lj.FILTER_TIME_RANGE_SQL),
     (lj.search_entries_job, lj.SEARCH_ENTRIES_SQL),
     (lj.filter_facets_job, lj.FILTER_FACETS_SQL),
