@@ -102,3 +102,16 @@ def test_delivery_carries_new_ids_and_isolates_failures(spark):
     assert got[5].ok and got[6].ok and got[6].remote_id is None
     pending = queue.pending_after_failure(delivery.deliver(actions, FailingWriter, 7, "https://h/s"))
     assert {r.queue_id for r in pending.collect()} == {3, 4}
+
+
+def test_group_mode_run_and_dry_run(spark, data_root):
+    location = os.path.join(data_root, "sf0.001")
+    empty = spark.createDataFrame([], schema_of("sync_queue"))
+    sources = read_sources(spark, location)
+    store = seeded(spark, location, empty)
+    before = store.runs().count()
+    dry = sync.run_once(spark, store, sources, dt.datetime(2027, 1, 1), None, group_ids=[1, 2], target=False).first()
+    assert store.runs().count() == before
+    wet = sync.run_once(spark, store, sources, dt.datetime(2027, 1, 1), None, group_ids=[1, 2]).first()
+    assert (dry.captured, dry.created, dry.updated, dry.deleted) == (wet.captured, wet.created, wet.updated, wet.deleted)
+    assert wet.deleted > 0 and store.runs().count() == before + 1
