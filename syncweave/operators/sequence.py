@@ -53,3 +53,34 @@ def with_previous(
             f"prev_{c}", F.when(first_in_range, F.col(f"_before.{c}")).otherwise(F.col(f"_lag_{c}"))
         )
     return out.drop("_rng", "_prev_order", "_before", *[f"_lag_{c}" for c in columns])
+
+
+def with_last_before(
+    df: DataFrame,
+    key: str,
+    order: str,
+    column: str,
+    range_bits: int = DEFAULT_RANGE_BITS,
+) -> DataFrame:
+    """Adds ``last_<column>``: the most recent non-NULL ``column`` among the key's earlier rows.
+
+    Same cut as ``with_previous``: a running ``last`` per (key, range), and for what lies in
+    earlier ranges a window over one summary row per (key, range).
+    """
+    rng = F.shiftright(F.col(order), range_bits)
+    staged = df.withColumn("_rng", rng)
+    w = (
+        Window.partitionBy(key, "_rng")
+        .orderBy(order)
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    staged = staged.withColumn("_in_range", F.last(column, ignorenulls=True).over(w))
+    ranges = df.withColumn("_rng", rng).groupBy(key, "_rng").agg(
+        F.max_by(F.col(column), F.when(F.col(column).isNotNull(), F.col(order))).alias("_range_last")
+    )
+    ws = Window.partitionBy(key).orderBy("_rng").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranges.select(key, "_rng", F.last("_range_last", ignorenulls=True).over(ws).alias("_earlier"))
+    out = staged.join(ranges, [key, "_rng"], "left")
+    return out.withColumn(f"last_{column}", F.coalesce(F.col("_in_range"), F.col("_earlier"))).drop(
+        "_rng", "_in_range", "_earlier"
+    )

@@ -12,11 +12,12 @@ import datetime as dt
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from syncweave.operators import capture, directory, entries, queue, state
+from syncweave.operators.sequence import with_last_before
 from syncweave.operators.reports import summary_message
 from syncweave.plans.store import SyncStore
 from syncweave.sources.tables import Sources, schema_of
@@ -67,11 +68,15 @@ def batch_receipts(batch: DataFrame, run_id: int, done_at: dt.datetime) -> DataF
 
     A create issues a new id; later rows of the contact in the batch use it; a delete clears it.
     """
-    w = Window.partitionBy("contact_id").orderBy("queue_id").rowsBetween(Window.unboundedPreceding, -1)
     new_id = directory.new_remote_id(F.col("contact_id"), F.col("queue_id"))
-    staged = batch.withColumn(
-        "_issued", F.when(F.col("action") == "create", new_id).when(F.col("action") == "delete", F.lit(""))
-    ).withColumn("_carried", F.last("_issued", ignorenulls=True).over(w))
+    staged = with_last_before(
+        batch.withColumn(
+            "_issued", F.when(F.col("action") == "create", new_id).when(F.col("action") == "delete", F.lit(""))
+        ),
+        "contact_id",
+        "queue_id",
+        "_issued",
+    ).withColumnRenamed("last__issued", "_carried")
     carried = F.when(F.col("_carried") == "", F.lit(None).cast("string")).otherwise(
         F.coalesce(F.col("_carried"), F.col("remote_id"))
     )
