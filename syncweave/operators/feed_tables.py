@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from syncweave.functions.presence import is_present
 from syncweave.functions.times import parse_feed_time
-from syncweave.session import ensure_checkpoint_dir
+from syncweave.session import cut_lineage
 from syncweave.sources.feeds import (
     APPS,
     ATOM,
@@ -128,16 +128,17 @@ def walk_chains(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
     no good successor, and is cut at its first repeated page.  Rounds grow with the log of
     the longest chain; each round's tables are checkpointed to keep plans short.
     """
-    ensure_checkpoint_dir(nodes.sparkSession)
-    succ = (
-        nodes.join(nodes.select(F.col("page_url").alias("next_href")), "next_href", "left_semi")
-        .select(F.col("page_url").alias("p"), F.col("next_href").alias("q"))
-        .checkpoint()
+    succ = cut_lineage(
+        nodes.join(nodes.select(F.col("page_url").alias("next_href")), "next_href", "left_semi").select(
+            F.col("page_url").alias("p"), F.col("next_href").alias("q")
+        )
     )
     jump = succ
-    walk = nodes.filter(F.col("start_index") == 1).select(
-        F.col("page_url").alias("start_url"), F.lit(1).cast("bigint").alias("page_seq"), F.col("page_url")
-    ).checkpoint()
+    walk = cut_lineage(
+        nodes.filter(F.col("start_index") == 1).select(
+            F.col("page_url").alias("start_url"), F.lit(1).cast("bigint").alias("page_seq"), F.col("page_url")
+        )
+    )
     step = 1
     for _ in range(max_rounds):
         # Walks still open: their last page has a successor and no page repeats yet.
@@ -154,12 +155,11 @@ def walk_chains(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
             .join(jump, F.col("page_url") == F.col("p"))
             .select("start_url", (F.col("page_seq") + F.lit(step)).alias("page_seq"), F.col("q").alias("page_url"))
         )
-        walk = walk.unionByName(ext).checkpoint()
-        jump = (
+        walk = cut_lineage(walk.unionByName(ext))
+        jump = cut_lineage(
             jump.alias("x")
             .join(jump.alias("y"), F.col("x.q") == F.col("y.p"))
             .select(F.col("x.p").alias("p"), F.col("y.q").alias("q"))
-            .checkpoint()
         )
         step *= 2
     else:
@@ -178,8 +178,7 @@ def walk_chains(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
 
 def collect_pages(pages: DataFrame) -> DataFrame:
     """Entries of every page of every chain, in chain and page order, without deduplicating."""
-    ensure_checkpoint_dir(pages.sparkSession)
-    nodes = chain_nodes(pages).checkpoint()
+    nodes = cut_lineage(chain_nodes(pages))
     walks = walk_chains(nodes)
     entries = entry_rows(nodes.select("page_url", "fetched_at", "kind", "feed", "entries")).select(
         "page_url", "position", "entry_id"
@@ -189,8 +188,7 @@ def collect_pages(pages: DataFrame) -> DataFrame:
 
 def chain_health(pages: DataFrame) -> DataFrame:
     """Per start page: pages and entries reached, how the chain ends, and the stated total."""
-    ensure_checkpoint_dir(pages.sparkSession)
-    nodes = chain_nodes(pages).withColumn("n_entries", F.size("entries")).drop("feed", "entries").checkpoint()
+    nodes = cut_lineage(chain_nodes(pages).withColumn("n_entries", F.size("entries")).drop("feed", "entries"))
     walks = walk_chains(nodes)
     per = walks.join(nodes.select("page_url", "n_entries", "has_next", "next_href"), "page_url")
     agg = per.groupBy("start_url").agg(

@@ -53,3 +53,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the session's checkpoint location for one job's tables."""
     root = ensure_checkpoint_dir(spark)
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def cut_lineage(df):
+    """Checkpoint ``df`` to the shared checkpoint folder, computing it once.
+
+    ``DataFrame.checkpoint`` runs its plan once to count and once to write unless the plan
+    is cached, so the rows are cached for the duration of the write and released after.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    cached = df.persist()
+    out = cached.checkpoint()
+    cached.unpersist()
+    return out
