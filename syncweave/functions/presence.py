@@ -21,3 +21,9 @@ def blank_to_null(c: Column | str) -> Column:
     """The value when present, else NULL."""
     c = F.col(c) if isinstance(c, str) else c
     return F.when(is_present(c), c)
+
+
+def extract_remote_id(entry_id: Column | str) -> Column:
+    """The directory's id for an entry: the text after the last '/' of its id; NULL without a '/'."""
+    c = F.col(entry_id) if isinstance(entry_id, str) else entry_id
+    return F.when(c.contains("/"), F.substring_index(c, "/", -1))

@@ -12,7 +12,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from syncweave.functions.presence import is_present
+from syncweave.functions.presence import extract_remote_id, is_present
 from syncweave.functions.times import parse_feed_time
 from syncweave.session import cut_lineage
 from syncweave.sources.feeds import (
@@ -474,7 +474,7 @@ def read_contact_feed(pages: DataFrame) -> DataFrame:
     return rows.select(
         "page_url",
         "position",
-        F.when(F.col("entry_id").contains("/"), F.substring_index(F.col("entry_id"), "/", -1)).alias("remote_id"),
+        extract_remote_id(F.col("entry_id")).alias("remote_id"),
         attr(entry, f"{{{GD}}}etag").alias("etag"),
         trimmed(child_text(els, GD, "givenName", name["idx"])).alias("given_name"),
         trimmed(child_text(els, GD, "familyName", name["idx"])).alias("family_name"),

@@ -26,6 +26,17 @@ def runs_schema() -> StructType:
     return StructType.fromDDL(RUNS_DDL)
 
 
+def advance_watermark(
+    current: dt.datetime | None, as_of: dt.datetime | None, captured: bool
+) -> dt.datetime | None:
+    """The next watermark: ``as_of`` when capture ran (even if it found nothing), else unchanged.
+
+    Capture takes ``(watermark, as_of]``, so storing ``as_of`` loses nothing logged during
+    the run and repeats nothing already taken.
+    """
+    return as_of if captured else current
+
+
 @dataclass
 class SyncStore:
     """Tables of one sync target under ``root`` (a shared, durable folder)."""

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from syncweave.operators import capture, directory, entries, queue, state
 from syncweave.operators.sequence import with_last_before
 from syncweave.operators.reports import summary_message
-from syncweave.plans.store import SyncStore
+from syncweave.plans.store import SyncStore, advance_watermark
 from syncweave.sources.tables import Sources, schema_of
 
 RUN_SUMMARY_DDL = (
@@ -187,7 +187,7 @@ def run_step(
                 captured = capture.capture_all(sources, watermark, as_of)
             before = q.count()
             q = queue.enqueue(q, captured)
-            next_watermark = as_of
+            next_watermark = advance_watermark(watermark, as_of, captured=True)
             if target:
                 qv += 1
                 q = store.write(q, "queue", qv)

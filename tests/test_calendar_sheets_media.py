@@ -180,3 +180,14 @@ def test_catalog_extensions(spark):
         "report.Doc": ("DOC", "application/msword"),
         "README": ("README", None),
     }
+
+
+def test_typed_fields_over_sheet_rows(spark):
+    rows = spark.createDataFrame(
+        [(1, {"amount": " 12.5 ", "due": "2024-01-02"}), (2, {"amount": "n/a"}), (3, {"due": "soon"})],
+        "row_no INT, fields MAP<STRING, STRING>",
+    )
+    big = sheets.filter_rows(rows, sheets.typed_field("fields", "amount", "number") > 10)
+    assert [r.row_no for r in big.collect()] == [1]
+    dated = sheets.filter_rows(rows, sheets.typed_field("fields", "due", "date").isNotNull())
+    assert [r.row_no for r in dated.collect()] == [1]
