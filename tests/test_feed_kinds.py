@@ -105,3 +105,63 @@ def test_directory_memberships(spark, small):
     got = {(r.domain, r.username): (r.in_directory, r.given_name, r.family_name, list(r.nicknames), list(r.lists))
            for r in feed_tables.directory_memberships(pages).collect()}
     assert got == want
+
+
+CONTACT = "{http://schemas.directory.example/contact/2008}"
+
+
+def test_read_contact_feed(spark, small):
+    pages = read_table(spark, small, "feed_pages")
+    want = {}
+    for r, root in good_roots(pages.toPandas(), "contacts", latest=True):
+        for pos, e in enumerate(root.findall(f"{A}entry"), 1):
+            eid = text(e.find(f"{A}id"))
+            name, org = e.find(f"{GD}name"), e.find(f"{GD}organization")
+            email, phone = e.find(f"{GD}email"), e.find(f"{GD}phoneNumber")
+            site = [w for w in e.findall(f"{CONTACT}website") if w.get("rel") == "profile"]
+
+            def after_hash(v):
+                return v.rsplit("#", 1)[1] if v and "#" in v else None
+
+            want[(r.page_url, pos)] = (
+                eid.rsplit("/", 1)[1] if "/" in eid else None,
+                e.get(f"{GD}etag"),
+                text(name.find(f"{GD}givenName")) if name is not None else None,
+                text(name.find(f"{GD}familyName")) if name is not None else None,
+                text(org.find(f"{GD}orgName")) if org is not None else None,
+                email.get("address") if email is not None else None,
+                after_hash(email.get("rel")) if email is not None else None,
+                email is not None and email.get("primary") == "true",
+                text(phone),
+                after_hash(phone.get("rel")) if phone is not None else None,
+                site[0].get("href") if site else None,
+            )
+    got = {
+        (r.page_url, r.position): (r.remote_id, r.etag, r.given_name, r.family_name, r.org_name, r.email,
+                                   r.email_label, r.email_primary, r.phone, r.phone_label, r.profile_url)
+        for r in feed_tables.read_contact_feed(pages).collect()
+    }
+    assert got == want
+
+
+def test_record_sections(spark, small):
+    pages = read_table(spark, small, "feed_pages")
+    want = {}
+    for r, root in good_roots(pages.toPandas(), "health", latest=True):
+        for e in root.findall(f"{A}entry"):
+            eid = text(e.find(f"{A}id"))
+            body = next((x for x in e.iter() if x.tag.split("}")[-1] == "Body"), None)
+            if body is None:
+                continue
+            sec = next((x for x in body if x.tag.split("}")[-1] == "Problems"), None)
+            if sec is None:
+                continue
+            for seq, item in enumerate(list(sec), 1):
+                def sub(parent, name):
+                    return next((x for x in parent if x.tag.split("}")[-1] == name), None) if parent is not None else None
+
+                d, s = sub(sub(item, "Description"), "Text"), sub(sub(item, "Status"), "Text")
+                want[(r.page_url, eid, seq)] = (item.tag.split("}")[-1], text(d), text(s))
+    got = {(r.page_url, r.entry_id, r.item_seq): (r.item_name, r.description, r.status)
+           for r in feed_tables.record_sections(pages, "Conditions").collect()}
+    assert got == want and len(got) > 0
