@@ -165,3 +165,54 @@ def test_record_sections(spark, small):
     got = {(r.page_url, r.entry_id, r.item_seq): (r.item_name, r.description, r.status)
            for r in feed_tables.record_sections(pages, "Conditions").collect()}
     assert got == want and len(got) > 0
+
+
+G = "{http://base.example.com/ns/1.0}"
+
+
+def test_item_attributes(spark, small):
+    pages = read_table(spark, small, "feed_pages")
+    want = set()
+    for r, root in good_roots(pages.toPandas(), "items", latest=True):
+        for e in root.findall(f"{A}entry"):
+            eid = text(e.find(f"{A}id"))
+            item_type = text(e.find(f"{G}item_type"))
+            seen = {}
+            for c in e:
+                if c.tag.startswith(G):
+                    name = c.tag[len(G):]
+                    seen[name] = seen.get(name, 0) + 1
+                    want.add((r.page_url, eid, item_type, name, c.get("type"), text(c), seen[name]))
+    got = {(r.page_url, r.entry_id, r.item_type, r.name, r.type, r.value, r.seq)
+           for r in feed_tables.item_attributes(pages).collect()}
+    assert got == want and len(got) > 0
+
+
+def test_summarize_errors(spark, small):
+    from syncweave.operators import reports
+
+    receipts = read_table(spark, small, "sync_receipts")
+    failed = {tuple(r) for r in receipts.filter("NOT ok").collect()}
+    items = []
+    for rec in failed:
+        run_id, queue_id, xml = rec[0], rec[1], rec[6]
+        try:
+            errors = [x for x in ET.fromstring(xml).iter() if x.tag.split("}")[-1] == "error"] if xml else []
+        except ET.ParseError:
+            errors = []
+        if not errors:
+            items.append((run_id, queue_id, None, "unparsed", None))
+        for x in errors:
+            code = x.get("errorCode")
+            code = int(code) if code is not None and code.strip().lstrip("+-").isdigit() else None
+            items.append((run_id, queue_id, code, x.get("reason"), x.get("invalidInput")))
+    want = {}
+    for run_id, queue_id, code, reason, invalid in items:
+        pairs, n, sample = want.get((code, reason), (set(), 0, None))
+        pairs.add((run_id, queue_id))
+        if invalid is not None and (sample is None or invalid < sample):
+            sample = invalid
+        want[(code, reason)] = (pairs, n + 1, sample)
+    got = {(r.error_code, r.reason): (r.receipts, r.items, r.sample_input)
+           for r in reports.summarize_errors(receipts).collect()}
+    assert got == {k: (len(p), n, s) for k, (p, n, s) in want.items()}
