@@ -90,26 +90,32 @@ def refill_gate(queue: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE) -> DataF
     )
 
 
-def assign_queue_ids(queue: DataFrame, captured: DataFrame) -> DataFrame:
+def assign_queue_ids(queue: DataFrame, captured: DataFrame) -> tuple[DataFrame, int]:
     """Gives captured rows (one per contact) ids above every existing queue id, rising with contact id.
 
-    ``id = max(existing) + 1 + (contact_id - min(captured contact_id))``: two scalars reach the
-    driver, and no global ``row_number`` funnels the rows through one task.
+    ``id = max(existing) + 1 + (contact_id - min(captured contact_id))``: a few scalars reach
+    the driver, and no global ``row_number`` funnels the rows through one task.  Also returns
+    how many rows were captured.
     """
     top = queue.agg(F.max("queue_id")).first()[0]
-    low = captured.agg(F.min("contact_id")).first()[0]
-    if low is None:
-        return captured.select(F.lit(None).cast("bigint").alias("queue_id"), *QUEUE_COLUMNS).limit(0)
+    low, high, n = captured.agg(F.min("contact_id"), F.max("contact_id"), F.count(F.lit(1))).first()
+    if not n:
+        return captured.select(F.lit(None).cast("bigint").alias("queue_id"), *QUEUE_COLUMNS).limit(0), 0
     offset = (top if top is not None else 0) + 1 - low
-    high = captured.agg(F.max("contact_id")).first()[0]
     if high + offset >= 2**63:
         raise OverflowError("queue ids would exceed BIGINT")
-    return captured.select((F.col("contact_id") + F.lit(offset)).alias("queue_id"), *QUEUE_COLUMNS)
+    return captured.select((F.col("contact_id") + F.lit(offset)).alias("queue_id"), *QUEUE_COLUMNS), int(n)
+
+
+def enqueue_counted(queue: DataFrame, captured: DataFrame) -> tuple[DataFrame, int]:
+    """The next queue, and the number of rows appended."""
+    new_rows, n = assign_queue_ids(queue, captured)
+    return queue.select(*QUEUE_ALL_COLUMNS).unionByName(new_rows), n
 
 
 def enqueue(queue: DataFrame, captured: DataFrame) -> DataFrame:
     """The next queue: every existing row unchanged, plus the captured rows under new ids."""
-    return queue.select(*QUEUE_ALL_COLUMNS).unionByName(assign_queue_ids(queue, captured))
+    return enqueue_counted(queue, captured)[0]
 
 
 def pair_outcomes(receipts: DataFrame) -> DataFrame:

@@ -568,3 +568,13 @@ SELECT run_id, first_done, last_done, (epoch_us(last_done) - epoch_us(first_done
          AS rows_per_second
 FROM p
 """
+
+
+# The queue after capture: existing rows, then captured rows under ids above all existing ones.
+ENQUEUE_CHANGES_SQL = f"""
+WITH cap AS ({CAPTURE_ALL_SQL}),
+o AS (SELECT (SELECT MAX(queue_id) FROM sync_queue) + 1 - (SELECT MIN(contact_id) FROM cap) AS off)
+SELECT * FROM sync_queue
+UNION ALL
+SELECT cap.contact_id + o.off AS queue_id, cap.* FROM cap, o
+"""

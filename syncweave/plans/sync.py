@@ -172,12 +172,10 @@ def run_step(
     next_watermark = watermark
     qv = ver.queue
     if captured_rows is not None:
-        before = q.count()
-        q = queue.enqueue(q, captured_rows)
+        q, captured_n = queue.enqueue_counted(q, captured_rows)
         if target:
             qv += 1
             q = store.write(q, "queue", qv)
-        captured_n = q.count() - before
     elif sources is not None:
         gate = queue.refill_gate(q, batch_size).first() if batch_size else None
         if gate is None or gate["capture"]:
@@ -185,13 +183,11 @@ def run_step(
                 captured = capture.capture_group(sources, group_ids, watermark, as_of)
             else:
                 captured = capture.capture_all(sources, watermark, as_of)
-            before = q.count()
-            q = queue.enqueue(q, captured)
+            q, captured_n = queue.enqueue_counted(q, captured)
             next_watermark = advance_watermark(watermark, as_of, captured=True)
             if target:
                 qv += 1
                 q = store.write(q, "queue", qv)
-            captured_n = q.count() - before
 
     batch = queue.next_batch(q, batch_size)
     replayed = queue.replay_queue(batch)

@@ -19,6 +19,7 @@ CASES = [
     (cj.primary_contact_points_job, cj.PRIMARY_CONTACT_POINTS_SQL),
     (cj.validate_sources_job, cj.VALIDATE_SOURCES_SQL),
     (cj.refill_gate_job, cj.REFILL_GATE_SQL),
+    (cj.enqueue_changes_job, cj.ENQUEUE_CHANGES_SQL),
     (cj.next_batch_job, cj.NEXT_BATCH_SQL),
     (cj.replay_queue_job, cj.REPLAY_QUEUE_SQL),
     (cj.net_actions_job, cj.NET_ACTIONS_SQL),
