@@ -21,3 +21,11 @@ def data_root():
 @pytest.fixture(scope="session")
 def small(data_root):
     return os.path.join(data_root, "sf0.01")
+
+
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def scale_dir(request, data_root):
+    path = os.path.join(data_root, request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} tables")
+    return path

@@ -39,8 +39,8 @@ def text(el):
     return "".join(el.itertext()).strip(WS) if el is not None else None
 
 
-def test_cell_feed_values(spark, small):
-    pages = read_table(spark, small, "feed_pages")
+def test_cell_feed_values(spark, scale_dir):
+    pages = read_table(spark, scale_dir, "feed_pages")
     want = {}
     for r, root in good_roots(pages.toPandas(), "cells"):
         fid = text(root.find(f"{A}id"))
@@ -63,8 +63,8 @@ def test_cell_feed_values(spark, small):
     assert got == {k: v for k, (_, v) in want.items()}
 
 
-def test_sheet_rows(spark, small):
-    pages = read_table(spark, small, "feed_pages")
+def test_sheet_rows(spark, scale_dir):
+    pages = read_table(spark, scale_dir, "feed_pages")
     want = {}
     for r, root in good_roots(pages.toPandas(), "list", latest=True):
         for pos, e in enumerate(root.findall(f"{A}entry"), 1):
@@ -77,8 +77,8 @@ def test_sheet_rows(spark, small):
     assert got == want
 
 
-def test_directory_memberships(spark, small):
-    pages = read_table(spark, small, "feed_pages")
+def test_directory_memberships(spark, scale_dir):
+    pages = read_table(spark, scale_dir, "feed_pages")
     pdf = pages.toPandas()
     users, nicks, recips = {}, {}, set()
     for _, root in good_roots(pdf, "users", latest=True):
@@ -110,8 +110,8 @@ def test_directory_memberships(spark, small):
 CONTACT = "{http://schemas.directory.example/contact/2008}"
 
 
-def test_read_contact_feed(spark, small):
-    pages = read_table(spark, small, "feed_pages")
+def test_read_contact_feed(spark, scale_dir):
+    pages = read_table(spark, scale_dir, "feed_pages")
     want = {}
     for r, root in good_roots(pages.toPandas(), "contacts", latest=True):
         for pos, e in enumerate(root.findall(f"{A}entry"), 1):
@@ -144,8 +144,8 @@ def test_read_contact_feed(spark, small):
     assert got == want
 
 
-def test_record_sections(spark, small):
-    pages = read_table(spark, small, "feed_pages")
+def test_record_sections(spark, scale_dir):
+    pages = read_table(spark, scale_dir, "feed_pages")
     want = {}
     for r, root in good_roots(pages.toPandas(), "health", latest=True):
         for e in root.findall(f"{A}entry"):
@@ -170,8 +170,8 @@ def test_record_sections(spark, small):
 G = "{http://base.example.com/ns/1.0}"
 
 
-def test_item_attributes(spark, small):
-    pages = read_table(spark, small, "feed_pages")
+def test_item_attributes(spark, scale_dir):
+    pages = read_table(spark, scale_dir, "feed_pages")
     want = set()
     for r, root in good_roots(pages.toPandas(), "items", latest=True):
         for e in root.findall(f"{A}entry"):
@@ -188,10 +188,10 @@ def test_item_attributes(spark, small):
     assert got == want and len(got) > 0
 
 
-def test_summarize_errors(spark, small):
+def test_summarize_errors(spark, scale_dir):
     from syncweave.operators import reports
 
-    receipts = read_table(spark, small, "sync_receipts")
+    receipts = read_table(spark, scale_dir, "sync_receipts")
     failed = {tuple(r) for r in receipts.filter("NOT ok").collect()}
     items = []
     for rec in failed:

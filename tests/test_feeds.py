@@ -44,8 +44,8 @@ def brute_read(pdf: pd.DataFrame, kind: str) -> list[tuple]:
 
 
 @pytest.mark.parametrize("kind", ["videos", "contacts", "events"])
-def test_read_feed_matches_direct_parse(spark, small, kind):
-    pages = read_table(spark, small, "feed_pages")
+def test_read_feed_matches_direct_parse(spark, scale_dir, kind):
+    pages = read_table(spark, scale_dir, "feed_pages")
     got = feed_tables.read_feed(pages, kind).select(
         "page_url", "position", "total_results", "start_index", "entry_id", "title", "updated_text"
     )
@@ -130,8 +130,8 @@ def brute_chains(pdf: pd.DataFrame) -> dict[str, list[str]]:
     return chains
 
 
-def test_collect_pages_follows_chains(spark, small):
-    pages = read_table(spark, small, "feed_pages")
+def test_collect_pages_follows_chains(spark, scale_dir):
+    pages = read_table(spark, scale_dir, "feed_pages")
     got = feed_tables.collect_pages(pages).select("start_url", "page_seq", "page_url").distinct().collect()
     chains: dict[str, dict[int, str]] = {}
     for r in got:
@@ -184,11 +184,11 @@ def test_long_chain_is_not_capped(spark):
     assert [r.entry_id for r in got] == [f"e{i}" for i in range(1, n + 1)]
 
 
-def test_write_feed_round_trip(spark, small):
+def test_write_feed_round_trip(spark, scale_dir):
     from syncweave.operators import feed_writer
     from syncweave.session import scratch_path
 
-    entries = read_table(spark, small, "media_entries").filter(F.col("kind") == "video")
+    entries = read_table(spark, scale_dir, "media_entries").filter(F.col("kind") == "video")
     folder = scratch_path(spark, "feed-roundtrip")
     feed_writer.write_feed(entries, folder, "video", 25)
     back = feed_writer.written_entries(feed_writer.read_written(spark, folder, "video", 25))
