@@ -50,8 +50,8 @@ def brute_occurrences(rows, lo, hi):
     return out
 
 
-def test_expand_recurrences_matches_loop(spark, small):
-    events = read_table(spark, small, "calendar_events")
+def test_expand_recurrences_matches_loop(spark, scale_dir):
+    events = read_table(spark, scale_dir, "calendar_events")
     rows = events.collect()
     got = {
         (r.event_id, r.occurrence_start, r.occurrence_end)
@@ -89,8 +89,8 @@ def test_busy_time_counts_overlap_once(spark):
     assert got == {"2024-01-02": (240.0, 3), "2024-01-03": (60.0, 1)}
 
 
-def test_snapshot_is_order_independent(spark, small):
-    edits = read_table(spark, small, "sheet_cells")
+def test_snapshot_is_order_independent(spark, scale_dir):
+    edits = read_table(spark, scale_dir, "sheet_cells")
     a = sheets.apply_sheet_edits(edits)
     b = sheets.apply_sheet_edits(edits.orderBy(F.rand(7)).repartition(5))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
