@@ -191,3 +191,17 @@ def test_typed_fields_over_sheet_rows(spark):
     assert [r.row_no for r in big.collect()] == [1]
     dated = sheets.filter_rows(rows, sheets.typed_field("fields", "due", "date").isNotNull())
     assert [r.row_no for r in dated.collect()] == [1]
+
+
+def test_row_edits(spark):
+    rows = spark.createDataFrame(
+        [("r1", {"a": "1", "b": "2"}), ("r2", {"a": "3"}), ("r3", {"a": "4"})], "row_id STRING, fields MAP<STRING, STRING>"
+    )
+    edits = spark.createDataFrame(
+        [(1, "replace", "r1", {"c": "9"}), (2, "delete", "r2", None), (3, "append", "r4", {"a": "5"}),
+         (4, "delete", "r3", None), (5, "append", "r3", {"b": "6"})],
+        "edit_id BIGINT, op STRING, row_id STRING, fields MAP<STRING, STRING>",
+    )
+    out = sheets.apply_row_edits(rows, edits, add_fields=("note",), remove_fields=("b",))
+    got = {r.row_id: dict(r.fields) for r in out.collect()}
+    assert got == {"r1": {"c": "9", "note": ""}, "r3": {"note": ""}, "r4": {"a": "5", "note": ""}}
