@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 RUNS_DDL = (
     "run_id BIGINT, watermark TIMESTAMP_NTZ, captured BIGINT, processed BIGINT, queue_version BIGINT, "
-    "state_version BIGINT, directory_version BIGINT, finished_at TIMESTAMP_NTZ"
+    "state_version BIGINT, directory_version BIGINT, receipts_version BIGINT, finished_at TIMESTAMP_NTZ"
 )
 
 
@@ -69,6 +69,30 @@ class SyncStore:
         df.write.mode("errorifexists").parquet(p)
         return self.spark.read.schema(df.schema).parquet(p)
 
+    def versions(self, table: str) -> list[int]:
+        """Version numbers present on storage for a table, recorded in a run or not."""
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(os.path.join(self.root, table))
+        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(hpath):
+            return []
+        found = []
+        for status in fs.listStatus(hpath):
+            name = status.getPath().getName()
+            if name.startswith("v=") and name[2:].isdigit():
+                found.append(int(name[2:]))
+        return sorted(found)
+
+    def write_next(self, df: DataFrame, table: str) -> tuple[DataFrame, int]:
+        """Write under the next unused version number and return the data read back and the number.
+
+        A run that stopped half-way may have left versions that no run recorded; they are
+        skipped, never overwritten, and readers never see them since they follow ``runs``.
+        """
+        present = self.versions(table)
+        version = present[-1] + 1 if present else 0
+        return self.write(df, table, version), version
+
     def read(self, table: str, version: int, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path(table, version))
 
@@ -84,6 +108,7 @@ class SyncStore:
         queue_version: int,
         state_version: int,
         directory_version: int,
+        receipts_version: int | None = None,
     ) -> None:
         """Append the run's row last: until it lands, the previous versions stay current."""
         row = [
@@ -95,6 +120,7 @@ class SyncStore:
                 queue_version,
                 state_version,
                 directory_version,
+                receipts_version,
                 dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0),
             )
         ]

@@ -174,8 +174,7 @@ def run_step(
     if captured_rows is not None:
         q, captured_n = queue.enqueue_counted(q, captured_rows)
         if target:
-            qv += 1
-            q = store.write(q, "queue", qv)
+            q, qv = store.write_next(q, "queue")
     elif sources is not None:
         gate = queue.refill_gate(q, batch_size).first() if batch_size else None
         if gate is None or gate["capture"]:
@@ -186,19 +185,18 @@ def run_step(
             q, captured_n = queue.enqueue_counted(q, captured)
             next_watermark = advance_watermark(watermark, as_of, captured=True)
             if target:
-                qv += 1
-                q = store.write(q, "queue", qv)
+                q, qv = store.write_next(q, "queue")
 
     batch = queue.next_batch(q, batch_size)
     replayed = queue.replay_queue(batch)
     done_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
     receipts = batch_receipts(replayed, run_id, done_at)
+    sv, dv, rv = ver.state, ver.directory, None
     if target:
-        receipts = store.write(receipts, "receipts", run_id)
-        store.write(apply_batch(dr, replayed, receipts), "directory", ver.directory + 1)
-        store.write(state.fold_receipts(st, receipts, run_id), "sync_state", ver.state + 1)
-        qv += 1
-        store.write(queue.propagate_ids(queue.acknowledge(q, receipts), receipts), "queue", qv)
+        receipts, rv = store.write_next(receipts, "receipts")
+        _, dv = store.write_next(apply_batch(dr, replayed, receipts), "directory")
+        _, sv = store.write_next(state.fold_receipts(st, receipts, run_id), "sync_state")
+        _, qv = store.write_next(queue.propagate_ids(queue.acknowledge(q, receipts), receipts), "queue")
     totals = receipts.agg(
         F.count_if(F.col("action") == "create").alias("created"),
         F.count_if(F.col("action") == "update").alias("updated"),
@@ -207,8 +205,8 @@ def run_step(
     ).first()
     new_ver = None
     if target:
-        store.record_run(run_id, next_watermark, captured_n, totals["processed"], qv, ver.state + 1, ver.directory + 1)
-        new_ver = Versions(run_id, next_watermark, qv, ver.state + 1, ver.directory + 1)
+        store.record_run(run_id, next_watermark, captured_n, totals["processed"], qv, sv, dv, rv)
+        new_ver = Versions(run_id, next_watermark, qv, sv, dv)
     row = (
         int(captured_n),
         int(totals["created"]),

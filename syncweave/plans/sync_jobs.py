@@ -45,7 +45,8 @@ def initial_backfill_job(spark: SparkSession, location: str) -> DataFrame:
     sync.run_once(spark, store, read_sources(spark, location), AS_OF, None)
     # Every captured contact has exactly one row in the first batch; it is a create exactly
     # when the contact had no present remote id.
-    receipts = store.read("receipts", 1, StructType.fromDDL(delivery.RECEIPT_DDL)).select(
+    receipts_version = store.last_run().receipts_version
+    receipts = store.read("receipts", receipts_version, StructType.fromDDL(delivery.RECEIPT_DDL)).select(
         "contact_id", (F.col("action") == "create").alias("created")
     )
     return sync.present_directory(store).join(receipts, "contact_id").select(

@@ -115,3 +115,16 @@ def test_group_mode_run_and_dry_run(spark, data_root):
     wet = sync.run_once(spark, store, sources, dt.datetime(2027, 1, 1), None, group_ids=[1, 2]).first()
     assert (dry.captured, dry.created, dry.updated, dry.deleted) == (wet.captured, wet.created, wet.updated, wet.deleted)
     assert wet.deleted > 0 and store.runs().count() == before + 1
+
+
+def test_restart_after_a_half_written_run(spark, small_queue):
+    location, _ = small_queue
+    store = seeded(spark, location)
+    ver = sync.current(store)
+    # A run that stopped after writing some tables but before recording itself.
+    store.write(read_table(spark, location, "sync_queue").limit(3), "queue", ver.queue + 1)
+    store.write(spark.createDataFrame([], sync.DIRECTORY_DDL), "directory", ver.directory + 1)
+    resumed = sync.drain(spark, store, 200)
+    fresh = sync.drain(spark, seeded(spark, location), 200)
+    assert resumed.select(FIELDS).exceptAll(fresh.select(FIELDS)).count() == 0
+    assert fresh.select(FIELDS).exceptAll(resumed.select(FIELDS)).count() == 0
