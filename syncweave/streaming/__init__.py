@@ -2,7 +2,7 @@
 
 Sources are folders where Parquet files land; intake per micro-batch is capped with
 ``maxFilesPerTrigger``.  Offsets, not event times, decide what has been read, so a late row
-is never dropped, and no job sets a watermark on the change log.  Sinks are written per
-micro-batch under the batch id, so a replayed batch overwrites its own output and nothing
-is counted twice.
+is never dropped, and no job sets a watermark on the change log.  Sinks are written once
+per micro-batch id: a replayed batch whose output completed is skipped, and readers take one
+completed attempt per batch, so nothing is counted twice.
 """
