@@ -128,3 +128,16 @@ def test_restart_after_a_half_written_run(spark, small_queue):
     fresh = sync.drain(spark, seeded(spark, location), 200)
     assert resumed.select(FIELDS).exceptAll(fresh.select(FIELDS)).count() == 0
     assert fresh.select(FIELDS).exceptAll(resumed.select(FIELDS)).count() == 0
+
+
+@pytest.mark.parametrize("depth,captures", [(149, True), (150, False)])
+def test_refill_gate_in_a_run(spark, data_root, depth, captures):
+    location = os.path.join(data_root, "sf0.001")
+    q = read_table(spark, location, "sync_queue").orderBy("queue_id").limit(depth)
+    store = seeded(spark, location, q)
+    as_of = dt.datetime(2027, 1, 1)
+    row = sync.run_once(spark, store, read_sources(spark, location), as_of, 50).first()
+    assert row.processed == 50
+    assert (row.captured > 0) == captures
+    assert row.watermark == (as_of if captures else dt.datetime(2000, 1, 1))
+    assert sync.advance_watermark(None, as_of, captured=False) is None
