@@ -1,7 +1,7 @@
 """The sync queue: enqueue, refill gate, batches, and the replay that decides each row's action.
 
-The reference decides rows one at a time, in order, against the directory as the previous
-rows left it.  That sequential loop is stated here as set operations:
+Delivering a queue decides rows one at a time, in order, against the directory as the
+previous rows left it.  That sequential loop is stated here as set operations:
 
 * ``replay_queue`` -- a row's entry exists if the contact's previous row was not a delete;
   for a contact's first row, if that row carries a present remote id.
