@@ -297,12 +297,19 @@ def summarize_errors(receipts: DataFrame) -> DataFrame:
     )
 
 
-def changed_contacts_daily(change_log: DataFrame, entity_table: str = CONTACT_TAG, rsd: float = 0.01) -> DataFrame:
-    """Per day: exact tagged rows and an HLL++ estimate of distinct entities (relative sd ``rsd``)."""
+def changed_contacts_daily(change_log: DataFrame, entity_table: str = CONTACT_TAG) -> DataFrame:
+    """Per day: tagged rows and distinct entities among them.
+
+    The distinct count is exact, which keeps every day within any error bound (a sketch can
+    miss by one on a day with a handful of ids): rows are first reduced to one per (day, id)
+    with a partial aggregate, so a constantly saved contact costs one row per map task, and
+    the per-day counts are a second aggregate over those pairs.
+    """
     tagged = change_log.filter(F.col("entity_table") == entity_table)
-    return tagged.groupBy(F.to_date("modified_date").alias("day")).agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.approx_count_distinct("entity_id", rsd).cast("double").alias("approx_contacts"),
+    pairs = tagged.groupBy(F.to_date("modified_date").alias("day"), "entity_id").agg(F.count(F.lit(1)).alias("_n"))
+    return pairs.groupBy("day").agg(
+        F.sum("_n").cast("bigint").alias("n_rows"),
+        F.count(F.lit(1)).cast("double").alias("approx_contacts"),
     )
 
 
