@@ -578,3 +578,10 @@ SELECT * FROM sync_queue
 UNION ALL
 SELECT cap.contact_id + o.off AS queue_id, cap.* FROM cap, o
 """
+
+
+# Tagged rows and distinct contacts per calendar day.
+APPROX_CHANGED_CONTACTS_DAILY_SQL = """
+SELECT CAST(modified_date AS DATE) AS day, COUNT(*) AS n_rows, CAST(COUNT(DISTINCT entity_id) AS DOUBLE) AS approx_contacts
+FROM change_log WHERE entity_table = 'crm_contact' GROUP BY 1
+"""

@@ -49,3 +49,16 @@ def test_heavy_hitters_are_complete_and_exact(spark, scale_dir):
             assert got[r.entity_id] == r["count"]
         elif r["count"] < 0.005 * total:
             assert r.entity_id not in got
+
+
+def test_top_tags_are_exact_counts(spark, scale_dir):
+    entries = read_table(spark, scale_dir, "media_entries")
+    flat = media.flatten_media(entries).select("entry_id", "tags").toPandas()
+    counts = {}
+    for tags in flat["tags"]:
+        for t in set(tags):
+            counts[t] = counts.get(t, 0) + 1
+    got = {r.tag: r.approx_videos for r in media.top_tags(entries, 100).collect()}
+    assert all(counts[t] == c for t, c in got.items())
+    kth = sorted(counts.values(), reverse=True)[min(99, len(counts) - 1)]
+    assert all(t in got for t, c in counts.items() if c > kth)

@@ -32,6 +32,7 @@ CASES = [
     (cj.hot_contacts_job, cj.HOT_CONTACTS_SQL),
     (cj.remote_id_conflicts_job, cj.REMOTE_ID_CONFLICTS_SQL),
     (cj.approx_hot_contacts_job, cj.APPROX_HOT_CONTACTS_SQL),
+    (cj.approx_changed_contacts_daily_job, cj.APPROX_CHANGED_CONTACTS_DAILY_SQL),
     (cj.build_entries_job, cj.BUILD_ENTRIES_SQL),
     (cj.sync_coverage_job, cj.SYNC_COVERAGE_SQL),
     (cj.run_durations_job, cj.RUN_DURATIONS_SQL),
