@@ -216,3 +216,26 @@ def test_summarize_errors(spark, scale_dir):
     got = {(r.error_code, r.reason): (r.receipts, r.items, r.sample_input)
            for r in reports.summarize_errors(receipts).collect()}
     assert got == {k: (len(p), n, s) for k, (p, n, s) in want.items()}
+
+
+def test_verify_directory_and_key_pages(spark, scale_dir):
+    pages = read_table(spark, scale_dir, "feed_pages")
+    state = read_table(spark, scale_dir, "sync_state").toPandas()
+    entry_ids = {r.remote_id for r in feed_tables.read_contact_feed(pages).collect() if r.remote_id is not None}
+    held = set(state["remote_id"].dropna())
+    want = {(rid, None, "orphan_entry") for rid in entry_ids - held}
+    for row in state.itertuples(index=False):
+        if row.remote_id not in (None, "", "0") and isinstance(row.remote_id, str) and row.remote_id not in entry_ids:
+            want.add((row.remote_id, int(row.contact_id), "missing_entry"))
+    got = {(r.remote_id, r.contact_id, r.issue)
+           for r in feed_tables.verify_directory(read_table(spark, scale_dir, "sync_state"),
+                                                 feed_tables.read_contact_feed(pages)).collect()}
+    assert got == want
+
+    users, nicknames, _ = feed_tables.directory_accounts(pages)
+    names = [(r.domain, r.nickname) for r in nicknames.collect() if r.nickname is not None]
+    if names:
+        domain = min(d for d, _ in names)
+        expect = sorted({n for d, n in names if d == domain and n >= "m"})[:5]
+        got = [r.name for r in feed_tables.page_from_key(pages, "nickname", domain, "m", 5).orderBy("rank").collect()]
+        assert got == expect
