@@ -8,10 +8,11 @@ local session built here sets that folder itself, and only when it is unset.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -38,15 +39,22 @@ def local_session(cores: int = 8, app: str = "syncweave", shuffle_partitions: in
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, choosing a fresh local one only when none is set."""
+    """The session's checkpoint folder, as the URI it was set with.
+
+    Only a local master may go without one: it gets a fresh temporary folder.  Elsewhere
+    executors could not read each other's files there, so the job stops with a message.
+    """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
+    current = sc.getCheckpointDir()
     if not current:
-        current = tempfile.mkdtemp(prefix="syncweave-ckpt-")
-    if not sc.getCheckpointDir():
+        current = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
+        if not current:
+            if not re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+                raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder that every executor can reach")
+            current = tempfile.mkdtemp(prefix="syncweave-ckpt-")
         sc.setCheckpointDir(current)
         current = sc.getCheckpointDir() or current
-    return current.removeprefix("file:")
+    return current
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
@@ -55,6 +63,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def land(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once under the shared scratch folder and return the stored rows.
+
+    Later reads start from the files, so a lost executor costs a re-read and not the work
+    above, and an expensive plan used twice runs once.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def cut_lineage(df):
     """Checkpoint ``df`` to the shared checkpoint folder, computing it once.
 
