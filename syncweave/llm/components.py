@@ -1,0 +1,42 @@
+"""Connected components of an undirected graph held as an edge table."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from syncweave.session import land
+
+
+def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
+    """(id, component) for every id of ``edges``; ``component`` is the smallest id reachable.
+
+    Alternates the two star contractions: first every larger neighbour of a node is tied to
+    the node's smallest neighbour, then every smaller one.  Each pass keeps components whole
+    and shortens paths, so the number of passes grows with the logarithm of the longest path.
+    Each pass is stored on the shared folder, and only two totals per pass reach the driver.
+    Edges with a NULL end and loops are ignored.
+    """
+    e = land(
+        edges.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
+        .where(F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col("u") != F.col("v")))
+        .distinct(),
+        "edges",
+    )
+    before = None
+    while True:
+        both = e.union(e.select(F.col("v"), F.col("u")))
+        least = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
+        large = both.join(least, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v"))
+        large = large.where("u != v").distinct()
+        least = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = large.join(least, "u").select(F.explode(F.array(
+            F.struct(F.col("v").alias("u"), F.col("m").alias("v")), F.struct(F.col("u"), F.col("m").alias("v"))
+        )).alias("e")).select("e.*")
+        e = land(small.where("u != v").distinct(), "edges")
+        now = tuple(e.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
+        if now == before:
+            break
+        before = now
+    roots = e.select(F.col("v").alias("id"), F.col("v").alias("component")).distinct()
+    return e.select(F.col("u").alias("id"), F.col("v").alias("component")).union(roots)
