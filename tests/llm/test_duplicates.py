@@ -183,7 +183,7 @@ def test_similar_lines_equal_all_pairs(spark, documents):
     signs = {b: simhash(b.split(), hashes) for b in bodies}
     links = [
         (a, b) for a in bodies for b in bodies
-        if a < b and (signs[a] ^ signs[b]).bit_count() <= 3 and edits(a, b) <= 0.2 * max(len(a), len(b)) + 1e-9
+        if a < b and (signs[a] ^ signs[b]).bit_count() <= 3 and edits(a.split(), b.split()) <= 0.2 * max(len(a.split()), len(b.split())) + 1e-9
     ]
     assert links
     group = components_of(links, bodies)
