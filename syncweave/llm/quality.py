@@ -68,7 +68,8 @@ def bucket_counts(docs: DataFrame) -> np.ndarray:
                     np.add.at(total[kind], found, 1)
         blocks = total.reshape(-1, BLOCK)
         used = np.flatnonzero(blocks.any(axis=1))
-        yield pd.DataFrame({"block": used, "counts": list(blocks[used])})
+        if len(used):
+            yield pd.DataFrame({"block": used, "counts": list(blocks[used])})
 
     def add(rows: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame({"block": rows["block"].iloc[:1], "counts": [np.sum(list(rows["counts"]), axis=0)]})
