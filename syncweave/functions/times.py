@@ -25,7 +25,7 @@ def parse_feed_time(text: Column) -> Column:
     zone = F.upper(F.regexp_extract(text, DATE_TIME, 5))
     zone = F.when((zone == "") | (zone == "Z"), F.lit("+00:00")).otherwise(zone)
     canonical = F.concat(date, F.lit("T"), clock, F.lit("."), frac, zone)
-    seconds = F.when(F.length(text) <= 18, text.try_cast("bigint"))
+    seconds = F.when(F.length(F.regexp_replace(text, "^0+", "")) <= 18, F.regexp_replace(text, "^0+(?=.)", "").try_cast("bigint"))
     epoch = F.when(seconds <= MAX_EPOCH_SECONDS, F.timestamp_seconds(seconds))
     return (
         F.when(text.rlike(r"^[0-9]+$"), epoch)

@@ -12,11 +12,10 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-# Generic and infrastructure top-level domains accepted by default.  Two-letter country
-# codes are accepted by rule (any two ASCII letters) rather than listed.
+# Generic and infrastructure top-level domains.
 GENERIC_TLDS = (
     "aero", "arpa", "asia", "biz", "cat", "com", "coop", "edu", "gov", "info", "int", "jobs",
     "mil", "mobi", "museum", "name", "net", "org", "pro", "tel", "travel",
@@ -24,11 +23,20 @@ GENERIC_TLDS = (
 
 URI = r"^(([^:/?#]+):)?(//([^/?#]*))?([^?#]*)(\?([^#]*))?(#(.*))?$"
 IPV4 = r"^((25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])\.){3}(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])$"
-IPV6_LITERAL = r"^\[[0-9a-fA-F:.]*:[0-9a-fA-F:.]*\]$"
+IPV6_LITERAL = (
+    r"^\[(?:(?:[0-9a-f]{1,4}:){7}[0-9a-f]{1,4}|(?=(?:[0-9a-f]{0,4}:){2,7}[0-9a-f]{0,4}\])"
+    r"(?:[0-9a-f]{1,4}(?::[0-9a-f]{1,4})*)?::(?:[0-9a-f]{1,4}(?::[0-9a-f]{1,4})*)?"
+    r"|(?:[0-9a-f]{1,4}:){6}DOTTED|(?:[0-9a-f]{1,4}(?::[0-9a-f]{1,4}){0,4})?::(?:[0-9a-f]{1,4}:){0,4}DOTTED)\]$"
+).replace("DOTTED", IPV4[1:-1])
 DNS_LABEL = r"^[a-z0-9]([a-z0-9-]{0,61}[a-z0-9])?$"
 LOCAL_NAME = r"^[a-z0-9]([a-z0-9-]{0,61}[a-z0-9])?(\.[a-z0-9]([a-z0-9-]{0,61}[a-z0-9])?)*$"
 
 
+def country_domains(spark: SparkSession) -> list[str]:
+    """Country-code top-level domains: the ISO 3166 codes the JVM knows, and four outside that list."""
+    return sorted({c.lower() for c in spark._jvm.java.util.Locale.getISOCountries()} | {"ac", "eu", "su", "uk"})
+
+
 def _nonempty(c: Column) -> Column:
     return F.when(c != "", c)
 
@@ -52,14 +60,15 @@ def url_verdict(parts: dict[str, Column], tlds: Iterable[str] = GENERIC_TLDS) ->
     h = F.coalesce(host, F.lit(""))
     labels = F.split(h, r"\.", -1)
     last = F.element_at(labels, -1)
-    known_tld = F.array_contains(tld_list, last) | last.rlike("^[a-z]{2}$")
+    known_tld = F.array_contains(tld_list, last) 
     dns_ok = (
         F.length(h).between(4, 254)
         & (F.size(labels) >= 2)
         & F.forall(labels, lambda lb: lb.rlike(DNS_LABEL) & (F.substring(lb, 3, 2) != "--"))
         & known_tld
     )
-    port_bad = port.isNotNull() & ~F.coalesce(port.cast("decimal(38,0)").between(1, 65535), F.lit(False))
+    digits = F.regexp_replace(port, "^0+", "")
+    port_bad = port.isNotNull() & ~((F.length(digits) <= 5) & F.coalesce(digits.try_cast("int").between(1, 65535), F.lit(False)))
     return (
         F.when(~F.coalesce(F.lower(scheme).isin("http", "https"), F.lit(False)), "bad_scheme")
         .when(port_bad, "bad_port")

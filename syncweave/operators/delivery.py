@@ -72,6 +72,7 @@ def _deliver_partition(
 ) -> Iterator[pd.DataFrame]:
     writer: Writer | None = None
     current: dict[int, str | None] = {}
+    stopped: set[int] = set()
     try:
         for pdf in batches:
             out = []
@@ -79,6 +80,8 @@ def _deliver_partition(
                 if writer is None:
                     writer = make_writer()
                 cid = int(row.contact_id)
+                if cid in stopped:
+                    continue
                 rid = current.get(cid, row.remote_id)
                 action = row.action
                 now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
@@ -96,6 +99,8 @@ def _deliver_partition(
                     res = writer.send(Request(method, url, body, int(row.queue_id), cid))
                 except Exception as exc:
                     res = Outcome(False, None, str(exc))
+                if not res.ok:
+                    stopped.add(cid)
                 if res.ok and action == "create":
                     current[cid] = res.remote_id
                     rid = res.remote_id
@@ -116,7 +121,11 @@ def deliver(
     run_id: int,
     base: str,
 ) -> DataFrame:
-    """Receipts for queue rows carrying ``action``, ``remote_id`` and ``entry_xml``."""
+    """Receipts for queue rows carrying ``action``, ``remote_id`` and ``entry_xml``.
+
+    A contact's rows go out in order up to its first failure.  Later ones get no receipt and
+    stay queued.
+    """
     staged = (
         actions.select("queue_id", "contact_id", "remote_id", "action", "entry_xml")
         .repartition("contact_id")

@@ -16,6 +16,7 @@ from syncweave.functions.presence import extract_remote_id, is_present
 from syncweave.functions.times import parse_feed_time
 from syncweave.session import cut_lineage
 from syncweave.sources.feeds import (
+    kind_of,
     APPS,
     ATOM,
     CONTACT,
@@ -82,7 +83,7 @@ def entry_rows(pages: DataFrame) -> DataFrame:
 
 def read_feed(pages: DataFrame, kind: str) -> DataFrame:
     """Entry rows of every good page of one kind; a page landed twice gives its entries twice."""
-    good = good_pages(pages.filter(F.col("page_url").contains(f"/feeds/{kind}/"))).filter(F.col("kind") == kind)
+    good = good_pages(pages.filter(kind_of(F.col("page_url")) == kind)).filter(F.col("kind") == kind)
     return entry_rows(good).select(*ENTRY_COLUMNS)
 
 
@@ -120,7 +121,7 @@ def chain_nodes(pages: DataFrame) -> DataFrame:
     )
 
 
-def walk_chains(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
+def walk_chains(nodes: DataFrame) -> DataFrame:
     """(start_url, page_seq, page_url) for every page reached from each start page (startIndex 1).
 
     Pointer doubling: round k extends every live walk by ``2**k`` pages at once through a jump
@@ -140,7 +141,7 @@ def walk_chains(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
         )
     )
     step = 1
-    for _ in range(max_rounds):
+    while True:
         # Walks still open: their last page has a successor and no page repeats yet.
         tails = walk.groupBy("start_url").agg(
             F.max_by("page_url", "page_seq").alias("tail"),
@@ -162,8 +163,6 @@ def walk_chains(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
             .select(F.col("x.p").alias("p"), F.col("y.q").alias("q"))
         )
         step *= 2
-    else:
-        raise RuntimeError("page chains did not converge")
     # Cut each walk at its first repeated page.
     first_seen = walk.groupBy("start_url", "page_url").agg(F.min("page_seq").alias("_first"))
     repeats = (
@@ -229,7 +228,7 @@ def chain_health(pages: DataFrame) -> DataFrame:
 
 def cell_feed_values(pages: DataFrame) -> DataFrame:
     """One row per (feed, cell title): the cell of its last entry by (fetched_at, startIndex, position)."""
-    good = good_pages(pages.filter(F.col("page_url").contains("/feeds/cells/"))).filter(F.col("kind") == "cells")
+    good = good_pages(pages.filter(kind_of(F.col("page_url")) == "cells")).filter(F.col("kind") == "cells")
     rows = entry_rows(good)
     cell = first_child(F.col("elements"), SHEETS, "cell")
     vals = rows.select(
@@ -267,7 +266,7 @@ def _last_per_key(pairs: Column) -> Column:
 
 def sheet_rows(pages: DataFrame) -> DataFrame:
     """Sheet row feeds as records: row id, title and a field map (the last of a repeated name wins)."""
-    good = good_pages(pages.filter(F.col("page_url").contains("/feeds/list/")), latest_only=True).filter(
+    good = good_pages(pages.filter(kind_of(F.col("page_url")) == "list"), latest_only=True).filter(
         F.col("kind") == "list"
     )
     rows = entry_rows(good)
@@ -289,7 +288,7 @@ def sheet_rows(pages: DataFrame) -> DataFrame:
 
 def item_attributes(pages: DataFrame, names: Iterable[str] | None = None) -> DataFrame:
     """Every value of the named catalogue attributes, with its declared type and the item type."""
-    good = good_pages(pages.filter(F.col("page_url").contains("/feeds/items/")), latest_only=True).filter(
+    good = good_pages(pages.filter(kind_of(F.col("page_url")) == "items"), latest_only=True).filter(
         F.col("kind") == "items"
     )
     rows = entry_rows(good)
@@ -332,7 +331,7 @@ def _local_child(els: Column, parent: Column, local: str) -> Column:
 def record_sections(pages: DataFrame, category: str) -> DataFrame:
     """The items of one section of every embedded care record, with description and status."""
     section = SECTION_ALIASES.get(category, category)
-    good = good_pages(pages.filter(F.col("page_url").contains("/feeds/health/")), latest_only=True).filter(
+    good = good_pages(pages.filter(kind_of(F.col("page_url")) == "health"), latest_only=True).filter(
         F.col("kind") == "health"
     )
     rows = entry_rows(good)
@@ -359,7 +358,7 @@ def record_sections(pages: DataFrame, category: str) -> DataFrame:
 
 
 def _kind_rows(pages: DataFrame, kind: str) -> DataFrame:
-    good = good_pages(pages.filter(F.col("page_url").contains(f"/feeds/{kind}/")), latest_only=True).filter(
+    good = good_pages(pages.filter(kind_of(F.col("page_url")) == kind), latest_only=True).filter(
         F.col("kind") == kind
     )
     return entry_rows(good)

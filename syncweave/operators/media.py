@@ -14,6 +14,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from syncweave.session import land
+
 EARTH_RADIUS_KM = 6371.0
 CATEGORY_SCHEME_SUFFIX = "/categories.cat"
 DEVELOPER_TAG_SCHEME_SUFFIX = "/developertags.cat"
@@ -219,7 +221,8 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataF
     partition's count (one small row per partition) gives its starting offset.
     """
     spark = df.sparkSession
-    staged = df.orderBy(*order).withColumn("_pid", F.spark_partition_id())
+    # Stored once: a second evaluation of the sampled range partitioning could cut elsewhere.
+    staged = land(df.orderBy(*order).withColumn("_pid", F.spark_partition_id()), "ranked")
     w = Window.partitionBy("_pid").orderBy(*order)
     staged = staged.withColumn("_local", F.row_number().over(w))
     counts = staged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n")).collect()

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from syncweave.functions.presence import is_present
+
 STATE_COLUMNS = ("contact_id", "remote_id", "last_synced")
 
 
@@ -23,6 +25,13 @@ def successful(receipts: DataFrame, run_id: int | None) -> DataFrame:
     return ok.select("run_id", "queue_id", "contact_id", "action", "remote_id", "done_at").distinct()
 
 
+def without_empty_creates(state: DataFrame, receipts: DataFrame) -> DataFrame:
+    """The state without rows that hold no id for contacts created by these receipts, so that the new id is stored."""
+    created = receipts.filter(F.col("ok") & (F.col("action") == "create")).select("contact_id").distinct()
+    blocked = state.filter(~is_present("remote_id")).join(created, "contact_id", "left_semi").select("contact_id").distinct()
+    return state.join(blocked, "contact_id", "left_anti").select(*STATE_COLUMNS)
+
+
 def record_deletes(state: DataFrame, receipts: DataFrame) -> DataFrame:
     deleted = receipts.filter(F.col("action") == "delete").select("contact_id").distinct()
     return state.join(deleted, "contact_id", "left_anti")

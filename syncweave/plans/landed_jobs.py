@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from syncweave.functions.urls import GENERIC_TLDS, country_domains
 from syncweave.operators import calendar, files, media, sheets
 from syncweave.plans.store import SyncStore
 from syncweave.session import scratch_path
@@ -28,7 +29,7 @@ NEAR = (48.0, 10.0, 2500.0)
 CHILD_RELATION = "comment"
 PAGE = ("published", True, 11, 25)
 TOP_K = 10
-GROUP_PAGE = (1, 100000, 1, 3)
+GROUP_PAGE = (1, 2**62, 1, 3)  # every group
 SHEET_FILTER = ("amount", "number", ">", 100)
 
 
@@ -188,7 +189,7 @@ def catalog_files_job(spark: SparkSession, location: str) -> DataFrame:
 
 
 def audit_urls_job(spark: SparkSession, location: str) -> DataFrame:
-    return files.audit_urls(_media(spark, location))
+    return files.audit_urls(_media(spark, location), [*GENERIC_TLDS, *country_domains(spark)])
 
 
 def approx_top_tags_job(spark: SparkSession, location: str) -> DataFrame:

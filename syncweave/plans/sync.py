@@ -10,12 +10,13 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from syncweave.functions.presence import is_present
 from syncweave.operators import capture, directory, entries, queue, state
 from syncweave.operators.sequence import with_last_before
 from syncweave.operators.reports import summary_message
@@ -63,11 +64,14 @@ def _read(store: SyncStore, table: str, version: int, ddl: str | StructType) ->
     return store.read(table, version, schema)
 
 
-def batch_receipts(batch: DataFrame, run_id: int, done_at: dt.datetime) -> DataFrame:
+def batch_receipts(batch: DataFrame, run_id: int, done_at: dt.datetime, current_dir: DataFrame) -> DataFrame:
     """Receipts of a batch applied to a table target, where every write succeeds.
 
     A create issues a new id; later rows of the contact in the batch use it; a delete clears it.
+    Without either, the id is the contact's entry's own, or else the one on the queue row.
     """
+    own = current_dir.filter(is_present("remote_id")).select("contact_id", F.col("remote_id").alias("_own"))
+    batch = batch.join(own, "contact_id", "left")
     new_id = directory.new_remote_id(F.col("contact_id"), F.col("queue_id"))
     staged = with_last_before(
         batch.withColumn(
@@ -78,7 +82,7 @@ def batch_receipts(batch: DataFrame, run_id: int, done_at: dt.datetime) -> DataF
         "_issued",
     ).withColumnRenamed("last__issued", "_carried")
     carried = F.when(F.col("_carried") == "", F.lit(None).cast("string")).otherwise(
-        F.coalesce(F.col("_carried"), F.col("remote_id"))
+        F.coalesce(F.col("_carried"), F.col("_own"), F.when(is_present("remote_id"), F.col("remote_id")))
     )
     remote = F.when(F.col("action") == "create", new_id).otherwise(carried)
     return staged.select(
@@ -171,6 +175,9 @@ def run_step(
     captured_n = 0
     next_watermark = watermark
     qv = ver.queue
+    if sources is not None:
+        # Entries that earlier runs made are known to the store alone.
+        sources = replace(sources, sync_state=st)
     if captured_rows is not None:
         q, captured_n = queue.enqueue_counted(q, captured_rows)
         if target:
@@ -190,12 +197,12 @@ def run_step(
     batch = queue.next_batch(q, batch_size)
     replayed = queue.replay_queue(batch)
     done_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
-    receipts = batch_receipts(replayed, run_id, done_at)
+    receipts = batch_receipts(replayed, run_id, done_at, dr)
     sv, dv, rv = ver.state, ver.directory, None
     if target:
         receipts, rv = store.write_next(receipts, "receipts")
         _, dv = store.write_next(apply_batch(dr, replayed, receipts), "directory")
-        _, sv = store.write_next(state.fold_receipts(st, receipts, run_id), "sync_state")
+        _, sv = store.write_next(state.fold_receipts(state.without_empty_creates(st, receipts), receipts, run_id), "sync_state")
         _, qv = store.write_next(queue.propagate_ids(queue.acknowledge(q, receipts), receipts), "queue")
     totals = receipts.agg(
         F.count_if(F.col("action") == "create").alias("created"),
@@ -223,9 +230,7 @@ def present_directory(store: SyncStore) -> DataFrame:
     return _read(store, "directory", ver.directory, DIRECTORY_DDL)
 
 
-def drain(
-    spark: SparkSession, store: SyncStore, batch_size: int | None = queue.DEFAULT_BATCH_SIZE, max_runs: int = 1_000_000
-) -> DataFrame:
+def drain(spark: SparkSession, store: SyncStore, batch_size: int | None = queue.DEFAULT_BATCH_SIZE) -> DataFrame:
     """Run batches with no capture until the queue is empty; resumes from the last recorded run.
 
     Every write to a table target succeeds, so each run removes exactly the rows it
@@ -233,13 +238,11 @@ def drain(
     """
     ver = current(store)
     remaining = _read(store, "queue", ver.queue, schema_of("sync_queue")).count()
-    for _ in range(max_runs):
-        if remaining <= 0:
-            return present_directory(store)
+    while remaining > 0:
         row, ver = run_step(spark, store, None, None, batch_size, versions=ver)
         if row[4] == 0:
             raise RuntimeError("a drain run processed no rows")
         remaining -= row[4]
-    raise RuntimeError("queue not drained within max_runs")
+    return present_directory(store)
 
 

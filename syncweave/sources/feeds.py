@@ -74,14 +74,16 @@ def _split(tag: str) -> tuple[str | None, str]:
 
 
 def _flatten(elem: ET.Element, out: list, parent: int, depth: int, with_text: bool = True) -> None:
-    idx = len(out)
-    ns, local = _split(elem.tag)
-    attrs = [{"name": k, "value": v} for k, v in elem.attrib.items()]
-    text = "".join(elem.itertext()) if with_text else None
-    out.append({"idx": idx, "parent": parent, "depth": depth, "ns": ns, "local": local, "attrs": attrs, "text": text})
-    for child in elem:
-        if isinstance(child.tag, str):
-            _flatten(child, out, idx, depth + 1)
+    """Append an element and all below it in document order; a stack stands in for recursion, so any depth works."""
+    stack = [(elem, parent, depth, with_text)]
+    while stack:
+        elem, parent, depth, with_text = stack.pop()
+        idx = len(out)
+        ns, local = _split(elem.tag)
+        attrs = [{"name": k, "value": v} for k, v in elem.attrib.items()]
+        text = "".join(elem.itertext()) if with_text else None
+        out.append({"idx": idx, "parent": parent, "depth": depth, "ns": ns, "local": local, "attrs": attrs, "text": text})
+        stack += [(child, idx, depth + 1, True) for child in reversed(elem) if isinstance(child.tag, str)]
 
 
 def shred_document(xml: str | None) -> dict:

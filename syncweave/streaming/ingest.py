@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from syncweave.operators.feed_tables import ENTRY_COLUMNS, entry_rows
-from syncweave.sources.feeds import shred
+from syncweave.sources.feeds import kind_of, shred
 from syncweave.sources.tables import schema_of
 from syncweave.streaming.common import landing_stream, read_batches, start, write_batch
 
 
 def ingest_batch(pages: DataFrame, kind: str, entries_root: str, quarantine_root: str, batch_id: int) -> None:
-    shredded = shred(pages.filter(F.col("page_url").contains(f"/feeds/{kind}/"))).filter(F.col("kind") == kind)
+    shredded = shred(pages.filter(kind_of(F.col("page_url")) == kind)).filter(F.col("kind") == kind)
     shredded = shredded.persist()
     good = shredded.filter(F.col("status") == "ok")
     write_batch(entry_rows(good).select(*ENTRY_COLUMNS), entries_root, batch_id)
