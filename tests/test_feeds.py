@@ -198,4 +198,4 @@ def test_write_feed_round_trip(spark, scale_dir):
     got = back.select("entry_id", "title", "published", "updated")
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
-    assert os.path.isdir(folder)
+    assert os.path.isdir(folder.removeprefix("file:"))
