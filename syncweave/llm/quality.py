@@ -6,7 +6,8 @@ ratio of the two over its n-grams.  Documents are then drawn without replacement
 Gumbel noise to the log weights and taking the k largest sums.
 
 Words tell toxic text, and pairs of word shapes (capitals, symbols, repetition) tell junk, so
-each kind has its own pair of models and a document counts as good as its worse kind.
+each kind has its own pair of models and a document counts as good as its worse kind.  Toxic
+words are rare in the corpus, so only words that labelled toxic documents favour are weighed.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ KINDS = 2
 SAMPLE = 30_000
 #: n-grams that the two models see about alike say nothing and are left out.
 TELLING = 0.7
+#: A word is weighed if at least so many labelled toxic documents hold it, so many times the share of good ones.
+TOXIC_DOCS, TOXIC_TIMES = 2, 8
 #: Log weight of a document without telling n-grams; larger means less chance in the draw.
 SHARPNESS = 20.0
 
@@ -53,8 +56,8 @@ def ngrams(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     return (words % size).astype(np.int64), (mix(pairs + np.uint64(1)) % size).astype(np.int64)
 
 
-def bucket_counts(docs: DataFrame) -> np.ndarray:
-    """n-grams per kind and bucket over all rows of ``docs`` (text).
+def bucket_counts(docs: DataFrame, once: bool = False) -> np.ndarray:
+    """n-grams per kind and bucket over all rows of ``docs`` (text); with ``once``, documents that hold them.
 
     Each task sends its counts in blocks, which are added up block by block; the result has
     the same size for any corpus.
@@ -65,7 +68,7 @@ def bucket_counts(docs: DataFrame) -> np.ndarray:
         for batch in batches:
             for text in batch["text"]:
                 for kind, found in enumerate(ngrams(text)):
-                    np.add.at(total[kind], found, 1)
+                    np.add.at(total[kind], np.unique(found) if once else found, 1)
         blocks = total.reshape(-1, BLOCK)
         used = np.flatnonzero(blocks.any(axis=1))
         if len(used):
@@ -82,11 +85,20 @@ def bucket_counts(docs: DataFrame) -> np.ndarray:
     return total.reshape(KINDS, BUCKETS)
 
 
-def log_ratios(target: np.ndarray, raw: np.ndarray, prior: float = 3.0) -> np.ndarray:
-    """Log of target over raw probability per kind and bucket; rare buckets are drawn to zero."""
+def log_ratios(target: np.ndarray, raw: np.ndarray, toxic_words: np.ndarray) -> np.ndarray:
+    """Log of target over raw probability per kind and bucket; rare buckets are drawn to zero.
+
+    Of the words only those in ``toxic_words`` count, which need less drawing.
+    """
     scale = np.maximum(target.sum(axis=1, keepdims=True), 1) / np.maximum(raw.sum(axis=1, keepdims=True), 1)
+    prior = np.array([[0.5], [3.0]])
     ratio = np.log((target + prior) / (raw * scale + prior)).astype(np.float32)
-    return np.where(np.abs(ratio) > TELLING, ratio, 0)
+    return np.where([toxic_words, np.abs(ratio[1]) > TELLING], ratio, 0)
+
+
+def favoured_by_toxic(toxic: np.ndarray, good: np.ndarray, n_toxic: int, n_good: int) -> np.ndarray:
+    """Which buckets labelled toxic documents hold far more often than good ones, from documents per bucket."""
+    return (toxic >= TOXIC_DOCS) & (toxic * max(n_good, 1) > TOXIC_TIMES * (good + 0.5) * max(n_toxic, 1))
 
 
 def evidence(text: str | None, ratios: np.ndarray) -> list[float]:
@@ -152,7 +164,11 @@ def select_documents(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, s
         (F.pmod(F.xxhash64("doc_id", F.lit(seed + 1)), F.lit(10)) < 7).alias("fit"),
     )
     fitted = land(docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id"), "labelled")
-    ratios = log_ratios(bucket_counts(fitted.where("good AND fit")), bucket_counts(docs))
+    good_fit, toxic_fit = fitted.where("good AND fit"), fitted.where("toxic = 1 AND fit")
+    toxic_words = favoured_by_toxic(
+        bucket_counts(toxic_fit, once=True)[0], bucket_counts(good_fit, once=True)[0], toxic_fit.count(), good_fit.count()
+    )
+    ratios = log_ratios(bucket_counts(good_fit), bucket_counts(docs), toxic_words)
 
     held = scored(fitted.where("NOT fit"), ratios).join(F.broadcast(picked), "doc_id").toPandas()
     good = held[held["good"]]
