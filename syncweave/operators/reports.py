@@ -7,15 +7,20 @@ per-partition top-k and one small merge.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from syncweave.functions.presence import is_present
 from syncweave.operators.capture import CONTACT_TAG
 from syncweave.operators.queue import net_actions, pair_outcomes, replay_actions
+from syncweave.operators.sequence import with_last_before
 from syncweave.sources.feeds import attr, shred_documents
 from syncweave.sources.tables import CHILD_TABLES, KEYS, Sources
 
+AGE_BANDS = (("<1h", 1), ("1h-1d", 24), ("1d-7d", 7 * 24), ("7d-30d", 30 * 24))
+
 NOTHING_TO_DO = "Nothing needed to be synchronized."
 
 
@@ -354,3 +359,23 @@ def run_durations(receipts: DataFrame) -> DataFrame:
         "rows",
         F.when(secs > 0, F.col("rows") / secs).alias("rows_per_second"),
     )
+
+
+def queue_age(queue: DataFrame, captures: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Rows still queued per age band of their capture: band, n_rows, contacts, oldest.
+
+    A row belongs to the capture with the highest ``first_queue_id`` not above its queue id.
+    Both tables are laid on one line of ids, which is cut into ranges, so no task holds it all.
+    """
+    starts = captures.where("first_queue_id IS NOT NULL").groupBy("first_queue_id").agg(F.max("captured_at").alias("at"))
+    line = starts.select(
+        (F.col("first_queue_id") * 2).alias("place"), F.struct("at").alias("capture"), F.lit(None).cast("bigint").alias("contact_id")
+    ).union(queue.select(F.col("queue_id") * 2 + 1, F.lit(None).cast("struct<at: timestamp_ntz>"), "contact_id"))
+    placed = with_last_before(line.withColumn("one", F.lit(0)), "one", "place", "capture")
+    rows = placed.where("capture IS NULL").select("contact_id", F.col("last_capture.at").alias("at"))
+    band = F.when(F.col("at").isNull(), "unknown")
+    for name, hours in AGE_BANDS:
+        band = band.when(F.col("at") > F.lit(str(as_of - dt.timedelta(hours=hours))).cast("timestamp_ntz"), name)
+    return rows.groupBy(band.otherwise(">=30d").alias("band")).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_distinct("contact_id").alias("contacts"), F.min("at").alias("oldest")
+    )

@@ -393,6 +393,26 @@ def repeated_queue_contacts_job(spark: SparkSession, location: str) -> DataFrame
     return reports.repeated_queue_contacts(read_table(spark, location, "sync_queue"))
 
 
+# Queued rows by the age of the capture that wrote them, at 2027-01-01.
+SYNC_QUEUE_AGE_SQL = """
+SELECT CASE WHEN captured_at IS NULL THEN 'unknown'
+            WHEN captured_at > TIMESTAMP '2027-01-01' - INTERVAL 1 HOUR THEN '<1h'
+            WHEN captured_at > TIMESTAMP '2027-01-01' - INTERVAL 24 HOUR THEN '1h-1d'
+            WHEN captured_at > TIMESTAMP '2027-01-01' - INTERVAL 168 HOUR THEN '1d-7d'
+            WHEN captured_at > TIMESTAMP '2027-01-01' - INTERVAL 720 HOUR THEN '7d-30d' ELSE '>=30d' END AS band,
+       COUNT(*) AS n_rows, COUNT(DISTINCT contact_id) AS contacts, MIN(captured_at) AS oldest
+FROM sync_queue q ASOF LEFT JOIN (
+       SELECT first_queue_id, MAX(captured_at) AS captured_at FROM queue_captures GROUP BY ALL) c
+  ON q.queue_id >= c.first_queue_id
+GROUP BY ALL
+"""
+
+
+def sync_queue_age_job(spark: SparkSession, location: str) -> DataFrame:
+    """How long rows have been waiting in the queue, to see a stuck queue before it blocks runs."""
+    return reports.queue_age(read_table(spark, location, "sync_queue"), read_table(spark, location, "queue_captures"), AS_OF)
+
+
 # Remote ids held by two or more state rows.
 REMOTE_ID_CONFLICTS_SQL = """
 SELECT remote_id, list_sort(list(contact_id)) AS contacts, COUNT(*) AS n

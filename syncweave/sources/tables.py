@@ -31,6 +31,7 @@ SCHEMAS: dict[str, str] = {
     "is_deleted BOOLEAN",
     "sync_receipts": "run_id BIGINT, queue_id BIGINT, contact_id BIGINT, action STRING, ok BOOLEAN, "
     "remote_id STRING, error_xml STRING, done_at TIMESTAMP_NTZ",
+    "queue_captures": "first_queue_id BIGINT, captured_at TIMESTAMP_NTZ",
     "feed_pages": "page_url STRING, fetched_at TIMESTAMP, xml STRING",
     "media_entries": "entry_id STRING, kind STRING, parent_id STRING, etag STRING, title STRING, content STRING, "
     "published TIMESTAMP, updated TIMESTAMP, authors ARRAY<STRUCT<name: STRING, email: STRING, uri: STRING>>, "

@@ -12,14 +12,13 @@ from pyspark.sql.types import StructType
 
 
 def landing_stream(
-    spark: SparkSession, folder: str, schema: StructType, max_files_per_trigger: int = 1
+    spark: SparkSession, folder: str, schema: StructType, max_files_per_trigger: int | None = 1
 ) -> DataFrame:
-    """A stream over Parquet files landing in ``folder``, at most ``max_files_per_trigger`` per batch."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(folder)
-    )
+    """A stream over Parquet files landing in ``folder``, at most ``max_files_per_trigger`` per batch; None takes all."""
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(folder)
 
 
 def batch_folder(root: str, batch_id: int) -> str:

@@ -36,7 +36,7 @@ def change_counts_from(triples: DataFrame) -> DataFrame:
 
 
 def run_change_counts(
-    spark: SparkSession, source: str, sink: str, checkpoint: str, max_files_per_trigger: int = 1
+    spark: SparkSession, source: str, sink: str, checkpoint: str, max_files_per_trigger: int | None = 1
 ) -> DataFrame:
     """Drain the landed change log through the stream and return the daily counts."""
     stream = landing_stream(spark, source, schema_of("change_log"), max_files_per_trigger)
@@ -63,7 +63,7 @@ def status_from(pairs: DataFrame) -> DataFrame:
 
 
 def run_status(
-    spark: SparkSession, source: str, sink: str, checkpoint: str, max_files_per_trigger: int = 1
+    spark: SparkSession, source: str, sink: str, checkpoint: str, max_files_per_trigger: int | None = 1
 ) -> DataFrame:
     """Drain landed receipts through the stream, refreshing the status row after every micro-batch."""
     pairs_root = f"{sink}/pairs"

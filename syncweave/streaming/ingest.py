@@ -25,7 +25,7 @@ def ingest_batch(pages: DataFrame, kind: str, entries_root: str, quarantine_root
 
 
 def run_feed_ingest(
-    spark: SparkSession, source: str, sink: str, checkpoint: str, kind: str, max_files_per_trigger: int = 1
+    spark: SparkSession, source: str, sink: str, checkpoint: str, kind: str, max_files_per_trigger: int | None = 1
 ) -> DataFrame:
     """Drain landed pages of one kind through the stream; returns the entry rows written."""
     entries_root, quarantine_root = f"{sink}/entries", f"{sink}/quarantine"

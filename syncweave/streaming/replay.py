@@ -1,7 +1,7 @@
 """Queue replay across micro-batches with per-contact state.
 
 State per contact is whether its directory entry exists and its last queue id.  Inside a
-micro-batch a contact's rows are taken in queue-id order; a row whose queue id is not above
+micro-batch a contact's rows are taken in queue-id order; a row whose queue id is below
 the contact's last one is flagged as out of order instead of being silently reordered.
 State has one small entry per contact and never expires, since a contact can be queued
 again at any time.
@@ -47,7 +47,7 @@ def replay_group(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Ite
     out = []
     for r in rows.itertuples(index=False):
         qid = int(r.queue_id)
-        if last is not None and qid <= last:
+        if last is not None and qid < last:
             out.append((qid, int(r.contact_id), None, "out_of_order"))
             continue
         if last is None:
@@ -71,7 +71,7 @@ def replay_stream(queue_stream: DataFrame) -> DataFrame:
 
 
 def run_replay(
-    spark: SparkSession, source: str, sink: str, checkpoint: str, max_files_per_trigger: int = 1
+    spark: SparkSession, source: str, sink: str, checkpoint: str, max_files_per_trigger: int | None = 1
 ) -> DataFrame:
     """Drain the landed queue through the stream; returns every decided row (errors flagged)."""
     stream = landing_stream(spark, source, schema_of("sync_queue"), max_files_per_trigger)
@@ -80,4 +80,7 @@ def run_replay(
 
 
 def decided(actions: DataFrame) -> DataFrame:
-    return actions.filter(F.col("error").isNull()).select("queue_id", "contact_id", "action")
+    """The actions alone; a row that came out of order ends the job, since its action is unknown."""
+    late = F.raise_error(F.format_string("queue row %d came after a later row of its contact", "queue_id"))
+    action = F.when(F.col("error").isNull(), F.col("action")).otherwise(late.cast("string"))
+    return actions.select("queue_id", "contact_id", action.alias("action"))

@@ -57,7 +57,7 @@ def run_sync_stream(
     sources: Sources,
     store: SyncStore,
     checkpoint: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = 1,
 ) -> DataFrame:
     """Drain the landed change log through capture and delivery; returns the contacts synced."""
     seen_root = f"{store.root}/seen"

@@ -29,6 +29,7 @@ CASES = [
     (cj.sync_status_job, cj.SYNC_STATUS_SQL),
     (cj.audit_widths_job, cj.AUDIT_WIDTHS_SQL),
     (cj.stale_sync_state_job, cj.STALE_SYNC_STATE_SQL),
+    (cj.sync_queue_age_job, cj.SYNC_QUEUE_AGE_SQL),
     (cj.hot_contacts_job, cj.HOT_CONTACTS_SQL),
     (cj.remote_id_conflicts_job, cj.REMOTE_ID_CONFLICTS_SQL),
     (cj.approx_hot_contacts_job, cj.APPROX_HOT_CONTACTS_SQL),
