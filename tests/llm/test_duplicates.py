@@ -150,15 +150,6 @@ def test_an_insertion_moves_only_nearby_chunks():
     assert len(one - two) <= 4
 
 
-def simhash(words, hashes):
-    out = 0
-    for i in range(lines.SUMS):
-        for j in range(lines.LANES):
-            if 2 * sum((hashes[w] >> i >> (lines.LANE * j)) & 1 for w in words) > len(words):
-                out |= 1 << (i + lines.LANE * j)
-    return out
-
-
 def edits(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
@@ -168,22 +159,24 @@ def edits(a, b):
     return row[-1]
 
 
-def test_similar_lines_equal_all_pairs(spark, documents):
-    """Every pair within three bits and 0.8 edit similarity must be found, and no other."""
+@pytest.mark.parametrize("similarity", [0.8, 0.9, 0.95])
+def test_similar_lines_equal_all_pairs(documents, similarity):
+    """Every pair of made-up lines with enough edit similarity must be found, and no other."""
     rng = random.Random(8)
-    base = [prose(rng, rng.randint(5, 60)) for _ in range(40)]
-    every = base + [edited(rng, b, 0.03) for b in base for _ in range(4)] + [b.upper() + "!" for b in base[:10]] + ["too short", "too short"]
+    base = [prose(rng, rng.randint(5, 60)) for _ in range(60)]
+    every = base + [edited(rng, b, share) for b in base for share in (0.03, 0.1, 0.2, 0.2)] + [b.upper() + "!" for b in base[:10]] + ["too short", "too short"]
+    every += [" ".join(w for w in b.split() if rng.random() > 0.1) for b in base]
     rng.shuffle(every)
     docs = [(i, "\n".join(every[i * 7 : i * 7 + 7])) for i in range(-(-len(every) // 7))] + [(900, None), (901, "")]
     norm = lambda line: " ".join(re.findall(r"[a-z0]+", re.sub("[0-9]", "0", line.lower())))
     bodies = sorted({norm(b) for b in every if len(norm(b).split()) >= 5})
-    words = sorted({w for b in bodies for w in b.split()})
-    hashed = spark.createDataFrame([(w,) for w in words], "w string").select("w", F.xxhash64("w").alias("h")).collect()
-    hashes = {r.w: r.h & (2**64 - 1) for r in hashed}
-    signs = {b: simhash(b.split(), hashes) for b in bodies}
+    most = lambda a, b: (1 - similarity) * max(len(a), len(b)) + 1e-9
+    split = {b: b.split() for b in bodies}
     links = [
         (a, b) for a in bodies for b in bodies
-        if a < b and (signs[a] ^ signs[b]).bit_count() <= 3 and edits(a.split(), b.split()) <= 0.2 * max(len(a.split()), len(b.split())) + 1e-9
+        if a < b and abs(len(split[a]) - len(split[b])) <= most(split[a], split[b])
+        and sum((collections.Counter(split[a]) - collections.Counter(split[b])).values()) <= most(split[a], split[b])
+        and edits(split[a], split[b]) <= most(split[a], split[b])
     ]
     assert links
     group = components_of(links, bodies)
@@ -196,5 +189,5 @@ def test_similar_lines_equal_all_pairs(spark, documents):
                 kept.append(line)
             seen.add(g)
         want[i] = None if text is None else "\n".join(kept)
-    found = lines.remove_similar_lines(documents(docs)).collect()
+    found = lines.remove_similar_lines(documents(docs), similarity).collect()
     assert {r.doc_id: r.text for r in found} == want
