@@ -169,12 +169,12 @@ def test_similar_lines_equal_all_pairs(documents, similarity):
     rng.shuffle(every)
     docs = [(i, "\n".join(every[i * 7 : i * 7 + 7])) for i in range(-(-len(every) // 7))] + [(900, None), (901, "")]
     norm = lambda line: " ".join(re.findall(r"[a-z0]+", re.sub("[0-9]", "0", line.lower())))
-    bodies = sorted({norm(b) for b in every if len(norm(b).split()) >= 5})
+    bodies = sorted({norm(b) for b in every})
     most = lambda a, b: (1 - similarity) * max(len(a), len(b)) + 1e-9
     split = {b: b.split() for b in bodies}
     links = [
         (a, b) for a in bodies for b in bodies
-        if a < b and abs(len(split[a]) - len(split[b])) <= most(split[a], split[b])
+        if a < b and min(len(split[a]), len(split[b])) >= 5 and abs(len(split[a]) - len(split[b])) <= most(split[a], split[b])
         and sum((collections.Counter(split[a]) - collections.Counter(split[b])).values()) <= most(split[a], split[b])
         and edits(split[a], split[b]) <= most(split[a], split[b])
     ]
@@ -185,9 +185,22 @@ def test_similar_lines_equal_all_pairs(documents, similarity):
         kept = []
         for line in (text or "").split("\n"):
             g = group.get(norm(line))
-            if g is None or g not in seen:
+            if not line or g not in seen:
                 kept.append(line)
             seen.add(g)
         want[i] = None if text is None else "\n".join(kept)
     found = lines.remove_similar_lines(documents(docs), similarity).collect()
     assert {r.doc_id: r.text for r in found} == want
+
+
+def test_short_and_unspaced_lines(documents):
+    """Made-up lines: short ones go only as equal copies, unspaced scripts are compared by characters."""
+    chinese, changed = "今天的天气很好我们一起去公园散步吧", "今天的天气很好我们一起去花园散步吧"
+    thai = "วันนี้อากาศดีมากเราไปเดินเล่นกันเถอะ"
+    rows = [
+        (1, f"Read more\n\n---\nPage 12\n{chinese}\n{thai}"),
+        (2, f"read MORE!\n\n---\nPage 13\n{changed}\n{thai}。"),
+        (3, "read less\nPage 12\n完全不同的一句话没有相同之处"),
+    ]
+    found = {r.doc_id: r.text for r in lines.remove_similar_lines(documents(rows)).collect()}
+    assert found == {1: rows[0][1], 2: "\n---\nPage 13", 3: "read less\n完全不同的一句话没有相同之处"}
