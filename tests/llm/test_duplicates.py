@@ -143,6 +143,23 @@ def test_repeated_passage_goes_from_later_documents(documents):
     assert middle in found[1].text and middle not in found[2].text and middle not in found[4].text
 
 
+def test_new_text_of_known_phrases_stays(documents):
+    """Made-up documents of eight words: every short phrase recurs, but no twenty words in a row."""
+    rng = random.Random(6)
+    rows = [(i, " ".join(rng.choice(VOCABULARY[8:16]) for _ in range(100))) for i in range(400)]
+    assert {r.doc_id: r.text for r in passages.remove_repeated_passages(documents(rows)).collect()} == dict(rows)
+
+
+def test_sequences_cover_a_run_to_its_ends():
+    words = np.random.default_rng(2).integers(1, 2**63, 300, dtype=np.uint64)
+    starts, digests = passages.chunks(words)
+    for a, b in ((3, 12), (10, 30), (0, len(starts))):
+        first, end, whole = passages.sequences(starts, digests, len(words))
+        part = passages.sequences(starts[a:b] - starts[a], digests[a:b], int(np.append(starts, len(words))[b] - starts[a]))
+        held = np.isin(whole, part[2])
+        assert {c for i, e in zip(first[held], end[held]) for c in range(i, e)} == set(range(a, b))
+
+
 def test_an_insertion_moves_only_nearby_chunks():
     words = np.random.default_rng(1).integers(1, 2**63, 2000, dtype=np.uint64)
     longer = np.insert(words, 1000, np.uint64(12345))
