@@ -33,6 +33,8 @@ TELLING = 0.7
 TOXIC_DOCS, TOXIC_TIMES = 2, 8
 #: Log weight of a document without telling n-grams; larger means less chance in the draw.
 SHARPNESS = 20.0
+#: Evidence grows with the length up to so many n-grams; beyond, a text is judged by its make-up alone.
+FULL_LENGTH = 10_000
 
 _WORD_BREAKS = np.ones(256, dtype=bool)
 _WORD_BREAKS[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = False
@@ -101,17 +103,25 @@ def favoured_by_toxic(toxic: np.ndarray, good: np.ndarray, n_toxic: int, n_good:
     return (toxic >= TOXIC_DOCS) & (toxic * max(n_good, 1) > TOXIC_TIMES * (good + 0.5) * max(n_toxic, 1))
 
 
-def evidence(text: str | None, ratios: np.ndarray) -> list[float]:
-    """Per kind, what the telling n-grams say against a text, on a scale that holds for any length."""
-    return [float(np.minimum(r[found], 0).sum() / max(len(found), 1) ** 0.5) for r, found in zip(ratios, ngrams(text))]
+def usual_evidence(good: np.ndarray, ratios: np.ndarray) -> np.ndarray:
+    """Per kind, what an n-gram of good documents says against them on average, given their counts."""
+    return (good * np.minimum(ratios, 0)).sum(axis=1) / np.maximum(good.sum(axis=1), 1)
 
 
-def scored(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
+def evidence(text: str | None, ratios: np.ndarray, usual: np.ndarray) -> list[float]:
+    """Per kind, what the telling n-grams say against a text beyond the ``usual``, on a scale that holds for any length."""
+    return [
+        float((np.minimum(r[found], 0).mean(dtype=np.float64) - u) * min(len(found), FULL_LENGTH) ** 0.5) if len(found) else 0.0
+        for r, u, found in zip(ratios, usual, ngrams(text))
+    ]
+
+
+def scored(docs: DataFrame, ratios: np.ndarray, usual: np.ndarray) -> DataFrame:
     """(row, doc_id, words, shapes): the evidence of each document."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [evidence(t, ratios) for t in batch["text"]]
+            found = [evidence(t, ratios, usual) for t in batch["text"]]
             yield batch.drop(columns="text").assign(words=[w for w, _ in found], shapes=[s for _, s in found])
 
     rows = docs.select(F.xxhash64("doc_id", "text").alias("row"), "doc_id", "text")
@@ -170,13 +180,15 @@ def select_documents(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, s
     )
     ratios = log_ratios(bucket_counts(good_fit), bucket_counts(docs), toxic_words)
 
-    held = scored(fitted.where("NOT fit"), ratios).join(F.broadcast(picked), "doc_id").toPandas()
+    # Documents that the ratios were not fitted on, since new text always holds some unseen n-grams.
+    usual = usual_evidence(bucket_counts(fitted.where("good AND NOT fit")), ratios)
+    held = scored(fitted.where("NOT fit"), ratios, usual).join(F.broadcast(picked), "doc_id").toPandas()
     good = held[held["good"]]
     word_cut = best_cut(good["words"].to_numpy(), held.loc[held["toxic"] == 1, "words"].to_numpy())
     shape_cut = best_cut(good["shapes"].to_numpy(), held.loc[~held["good"] & (held["toxic"] == 0), "shapes"].to_numpy())
 
     worst = F.greatest(F.col("words") / word_cut, F.col("shapes") / shape_cut)
-    weighed = scored(docs, ratios).withColumn("log_weight", SHARPNESS * (1 - worst))
+    weighed = scored(docs, ratios, usual).withColumn("log_weight", SHARPNESS * (1 - worst))
     chance = (F.pmod(F.xxhash64("row", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     drawn = land(weighed.withColumn("score", F.col("log_weight") - F.log(-F.log(chance))), "weights")
     k = drawn.where("log_weight >= 0").count()

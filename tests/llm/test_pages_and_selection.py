@@ -78,6 +78,21 @@ def test_clean_documents_are_drawn(labelled):
     assert {5000, 5001, None} <= set(drawn)
 
 
+def test_a_very_long_clean_document_is_drawn(spark):
+    """Made-up texts: clean ones have a few words in brackets, junk has most; length alone must not count."""
+    rng = np.random.default_rng(7)
+
+    def text(n, share):
+        marked = rng.random(n) < share
+        return " ".join(f"(({w}))" if m else f"w{w}" for w, m in zip(rng.integers(0, 300, n), marked))
+
+    rows = [(i, text(int(rng.integers(50, 150)), 0.02 if i % 8 else 0.7)) for i in range(1000)]
+    rows += [(2000, text(30_000, 0.02)), (2001, text(1_000_000, 0.02)), (2002, text(1_000_000, 0.7))]
+    labels = spark.createDataFrame([(i, int(i % 8 > 0), 0) for i in range(1000)], "doc_id long, quality int, toxic int")
+    drawn = {r.doc_id for r in quality.select_documents(spark.createDataFrame(rows, "doc_id long, text string"), labels).collect()}
+    assert {2000, 2001} <= drawn and 2002 not in drawn
+
+
 def test_draw_without_labels_or_documents(spark, labelled):
     docs, labels = labelled
     assert quality.select_documents(docs, labels.limit(0)).count() == docs.count()
