@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from syncweave.llm import bpe, exact_copies, html_text, lines, near_copies, packing, passages, quality, shards, vectors
+from syncweave.llm import bpe, exact_copies, html_text, lines, mixing, near_copies, packing, passages, quality, shards, vectors, whitening
 from syncweave.session import land, scratch_path
 
 SHARDS = 24
@@ -92,3 +92,20 @@ def clean_documents_job(spark: SparkSession, location: str) -> DataFrame:
     """The documents drawn as clean: doc_id, log_weight, score."""
     drawn = quality.select_documents(read(spark, location, "documents"), read(spark, location, "labels"))
     return drawn.drop("row")
+
+
+def whitened_vectors_job(spark: SparkSession, location: str) -> DataFrame:
+    """Every embedding on the four leading components, whitened.
+
+    ``deviation`` is NULL where the exact number, kept in ``exact_deviation``, exceeds 64 bits.
+    """
+    white = whitening.whiten(read(spark, location, "embeddings"), components=4)
+    return white.withColumnRenamed("deviation", "exact_deviation").select(
+        "vec_id", "component", "n", F.col("exact_deviation").try_cast("long").alias("deviation"),
+        "whitened", "explained", "identity_error", "exact_deviation",
+    )
+
+
+def mixed_sources_job(spark: SparkSession, location: str) -> DataFrame:
+    """The words to take from every document, with sources weighing 1, 2, 3 in turn and no document taken over three times."""
+    return mixing.mix_sources(read(spark, location, "documents"), weights=(1, 2, 3), most=3)
