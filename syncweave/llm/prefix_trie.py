@@ -25,6 +25,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 SPAN_BITS = 12
 #: Conversation ids in one piece of a list of ends.
 END_BITS = 16
+#: Parts into which the sequences through one node are split.
+PARTS = 1024
 SUMS = ("p0", "p1", "p2", "p3")
 ROOT = "root"
 
@@ -60,7 +62,7 @@ def prefixes(turns: DataFrame) -> DataFrame:
     token = F.md5(F.concat(F.length(role).cast("string"), F.lit(":"), role, text))
     words = F.regexp_count(text, F.lit(WORD)).cast("long")
     short = turns.where(F.col("conv_id").isNotNull()).select("conv_id", "turn", token.alias("token"), words.alias("words"))
-    placed = numbered(short, "token").withColumn("total", F.col("words"))
+    placed = land(numbered(land(short, "turns"), "token"), "placed-turns").withColumn("total", F.col("words"))
     parts = {p: F.shiftrightunsigned(F.xxhash64("place", F.lit(i), "token"), 32) for i, p in enumerate(SUMS)}
     summed = running_sums(placed.withColumns(parts), ["place"], (*SUMS, "total"))
     return summed.select("conv_id", F.col("place").alias("depth"), prefix_key([F.col(p) for p in SUMS]).alias("node"), "words", "total")
@@ -108,7 +110,7 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Dat
     empty table gives no rows.
     """
     laid = land(prefixes(turns), "prefixes")
-    everyone = turns.select("conv_id") if conversations is None else turns.select("conv_id").union(conversations.select("conv_id"))
+    everyone = laid.select("conv_id") if conversations is None else laid.select("conv_id").union(conversations.select("conv_id"))
     last = laid.groupBy("conv_id").agg(F.max_by(F.struct("depth", "node", "total"), "depth").alias("last"))
     whole = everyone.where(F.col("conv_id").isNotNull()).distinct().join(last, "conv_id", "left").select(
         "conv_id", F.coalesce("last.node", F.lit(ROOT)).alias("node"),
@@ -127,8 +129,11 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Dat
     leaves = sequences.join(inner, "node", "left_anti").select("conv_id", F.lit(1).alias("leaf"))
 
     # A node belongs to the smallest sequence through it, so that its words and its place as a child count once.
-    first = paths.groupBy("node").agg(F.min("conv_id").alias("first"))
-    owned = land(paths.join(first, "node").withColumn("own", F.col("first") == F.col("conv_id")), "owned-paths")
+    # Common nodes are split into parts by sequence.
+    paths = paths.withColumn("part", F.pmod(F.xxhash64("conv_id"), F.lit(PARTS)))
+    first = paths.groupBy("node", "part").agg(F.min("conv_id").alias("first"))
+    first = first.withColumn("first", F.min("first").over(Window.partitionBy("node")))
+    owned = land(paths.join(first, ["node", "part"]).withColumn("own", F.col("first") == F.col("conv_id")), "owned-paths")
     own_words = owned.where("own").groupBy("conv_id").agg(F.sum("words").alias("own_words"))
     above = owned.select("conv_id", (F.col("depth") + 1).alias("depth"), F.col("first").alias("parent_conv_id"))
     below = owned.select("conv_id", (F.col("depth") - 1).alias("depth"), F.col("own").cast("long").alias("child"))

@@ -206,10 +206,29 @@ def test_similar_lines_equal_all_pairs(documents, similarity):
                 kept.append(line)
             seen.add(g)
         want[i] = None if text is None else "\n".join(kept)
-    found = lines.remove_similar_lines(documents(docs), similarity).collect()
+    found = lines.remove_similar_lines(documents(docs), similarity, posts=None).collect()
     assert {r.doc_id: r.text for r in found} == want
 
 
+@pytest.mark.parametrize("similarity", [0.8, 0.9, 0.95])
+def test_few_runs_find_most_similar_lines(spark, similarity):
+    """Pairs of made-up lines with as many replaced words as are allowed, all with a common phrase that links no others."""
+    rng = random.Random(9)
+    word = lambda: f"{rng.choice('bcdfgklmnprst')}{rng.randrange(16**6):06x}".translate(str.maketrans("0123456789", "aeiouaeiou"))
+    pairs = []
+    for i in range(600):
+        body = ["in", "the", "case", "of", "that"] + [word() for _ in range(rng.randint(3, 60))]
+        other = list(body)
+        for at in rng.sample(range(len(body)), int(len(body) * (1 - similarity) + 1e-9)):
+            other[at] = word()
+        pairs += [(2 * i, " ".join(body)), (2 * i + 1, " ".join(other))]
+    table = spark.createDataFrame(pairs, "doc_id BIGINT, text STRING")
+    gone = {r.doc_id for r in lines.remove_similar_lines(table, similarity).where("text = ''").collect()}
+    same = sum(pairs[2 * i][1] == pairs[2 * i + 1][1] for i in range(600))
+    assert all(i % 2 for i in gone)
+    assert len(gone) - same >= 0.9 * (600 - same)
+
+
 def test_short_and_unspaced_lines(documents):
     """Made-up lines: short ones go only as equal copies, unspaced scripts are compared by characters."""
     chinese, changed = "今天的天气很好我们一起去公园散步吧", "今天的天气很好我们一起去花园散步吧"
