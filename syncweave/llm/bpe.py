@@ -20,7 +20,9 @@ import pandas as pd
 import regex
 from pyspark.sql import DataFrame
 
-#: Runs between white space that a task remembers before it starts anew.
+from syncweave.llm.memory import Memory
+
+#: Runs between white space that a task remembers in each of two generations.
 REMEMBERED = 400_000
 _SPACES = "\t\n\v\f\r \x85\xa0  -     　"
 _spaces = re.compile(f"[{_SPACES}]+")
@@ -58,7 +60,7 @@ class WordPieceTable:
         self.rank = {pair: i for i, pair in enumerate(merges)}
         self.symbols = dict(enumerate(byte_symbols()))
         self._number_tokens(merges)
-        self.known: dict[str, tuple[str, str]] = {"": ("", "")}
+        self.memory = Memory(REMEMBERED)
         self.merged_words = 0
 
     def _number_tokens(self, merges: list[tuple[str, str]]) -> None:
@@ -186,20 +188,17 @@ class WordPieceTable:
         for run, word, special in cut:
             found[run] += [special] if word is None else coded[word]
         for run, ids in found.items():
-            self.known[run] = (" ".join(map(str, ids)), " ".join([self.names[i] for i in ids]))
+            self.memory.known[run] = (" ".join(map(str, ids)), " ".join([self.names[i] for i in ids]))
 
     def encode(self, texts: list[str]) -> list[tuple[str, str]]:
         """For each text its decimal ids and its decoded text, both joined by one space."""
         split = [_spaces.split(t) if _separators.search(t) else t.split() for t in texts]
-        new = {run for runs in split for run in runs if run not in self.known}
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known = {"": ("", "")}
-            new = {run for runs in split for run in runs if run}
+        new = self.memory.missing(run for runs in split for run in runs)
         if new:
-            self._learn(list(new))
-        out = []
+            self._learn(new)
+        out, known = [], self.memory.known
         for runs in split:
-            both = [code for run in runs if (code := self.known[run])[0]]
+            both = [code for run in runs if (code := known[run])[0]]
             out.append((" ".join([ids for ids, _ in both]), " ".join([names for _, names in both])))
         return out
 

@@ -14,30 +14,57 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from syncweave.llm.memory import Memory
 from syncweave.session import land
 
 PIECES_DDL = "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids_crc32 BIGINT"
 #: Groups in which the pieces of one length are numbered, so that a frequent length is spread.
 SPREAD = 256
-#: A run of text between single spaces is tokenised alike wherever it stands; so many are remembered per task.
+#: A run of text between single spaces is tokenised alike wherever it stands; so many are remembered in each of two generations.
 REMEMBERED = 400_000
 
+#: Texts whose new runs are encoded together.
+TOGETHER = 100
+#: How byte-level vocabularies write a space.
+SPACE = "\u0120"
+
+_word = re.compile(r" [^\s<]+")
 _safe_cut = re.compile(r"(?<=\S)(?= \S)")
 _double = re.compile(r"\s\s")
 
 
 @lru_cache(maxsize=2)
 def _tokenizer(path: str):
+    """The tokenizer, which ids start with a space, and the runs encoded so far."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
-    return Tokenizer.from_file(path), {}
+    tokenizer = Tokenizer.from_file(path)
+    vocabulary = tokenizer.get_vocab()
+    spaced = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+    spaced[[i for token, i in vocabulary.items() if token.startswith(SPACE)]] = True
+    return tokenizer, spaced, Memory(REMEMBERED)
+
+
+def encode_runs(runs: list[str], tokenizer, spaced: np.ndarray) -> Iterator[tuple[str, bytes]]:
+    """The ids of each run.  Words after one space are encoded as one text, whose ids fall apart at the spaces."""
+    plain = [r for r in runs if _word.fullmatch(r)]
+    if plain:
+        ids = np.array(tokenizer.encode_batch_fast(["".join(plain)], add_special_tokens=False)[0].ids, dtype="<u4")
+        starts = [*(4 * np.flatnonzero(spaced[ids])).tolist(), 4 * len(ids)]
+        if len(starts) == len(plain) + 1:
+            data = ids.tobytes()
+            yield from zip(plain, (data[a:b] for a, b in zip(starts, starts[1:])))
+            runs = [r for r in runs if not _word.fullmatch(r)]
+    for run, e in zip(runs, tokenizer.encode_batch_fast(runs, add_special_tokens=False)):
+        yield run, np.array(e.ids, dtype="<u4").tobytes()
 
 
 def token_bytes(texts: list[str], path: str) -> Iterator[bytes]:
@@ -46,23 +73,20 @@ def token_bytes(texts: list[str], path: str) -> Iterator[bytes]:
     The tokenizer never joins text across a single space between two visible characters, so
     texts are cut there and runs that came before are taken from memory.
     """
-    tokenizer, known = _tokenizer(path)
-    for text in texts:
-        if _double.search(text):
-            runs = _safe_cut.split(text)
-        else:
-            first, *rest = text.split(" ")
-            runs = [first, *[" " + r for r in rest]]
-        new = list({r for r in runs if r not in known})
-        if new:
-            if len(known) + len(new) > REMEMBERED:
-                known.clear()
-                new = list(set(runs))
-            for at in range(0, len(new), 10_000):
-                part = new[at : at + 10_000]
-                for run, e in zip(part, tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                    known[run] = np.array(e.ids, dtype="<u4").tobytes()
-        yield b"".join(map(known.__getitem__, runs))
+    tokenizer, spaced, memory = _tokenizer(path)
+    for at in range(0, len(texts), TOGETHER):
+        split = []
+        for text in texts[at : at + TOGETHER]:
+            if _double.search(text):
+                split.append(_safe_cut.split(text))
+            else:
+                first, *rest = text.split(" ")
+                split.append([first, *[" " + r for r in rest]])
+        new = memory.missing(chain.from_iterable(split))
+        for start in range(0, len(new), 10_000):
+            memory.known.update(encode_runs(new[start : start + 10_000], tokenizer, spaced))
+        for runs in split:
+            yield b"".join(map(memory.known.__getitem__, runs))
 
 
 def pieces(docs: DataFrame, tokenizer_path: str, end_id: int = 0, capacity: int = 2048) -> DataFrame:

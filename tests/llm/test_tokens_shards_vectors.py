@@ -11,6 +11,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from syncweave.llm import bpe, packing, shards, vectors
+from syncweave.llm.memory import Memory
 
 ODD_TEXTS = [
     "", " ", "a", "I'LL we've it's", "x<|endoftext|>y <|ENDOFTEXT|>", "a  b   c\n\n d \n e\t\tf", "É é İ Σ ΑΣ", "\x1c\x1f \x85\xa0  z",
@@ -40,6 +41,17 @@ def test_encoding_equals_the_library(documents, tokenizers):
         assert r.decoded_sha256 == hashlib.sha256(r.decoded.encode()).hexdigest()
 
 
+def test_memory_keeps_used_words_and_forgets_others():
+    memory = Memory(3)
+    for words in ("ab", "acd", "aef", "agh", "b"):
+        new = memory.missing(words)
+        memory.known.update({w: w.upper() for w in new})
+        assert all(memory.known[w] == w.upper() for w in words)
+        assert "a" not in new or words == "ab"
+        assert len(memory.known) + len(memory.older) <= 10
+    assert new == ["b"]
+
+
 def test_most_guesses_need_no_merging(tokenizers):
     table = bpe.WordPieceTable(os.path.join(tokenizers, "word_bpe_49k.json"))
     table.encode(["the people of this country have seen many things and remember them"])
