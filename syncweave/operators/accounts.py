@@ -1,161 +1,155 @@
-"""Bulk changes to directory accounts: users, nicknames, mailing lists and their recipients.
-
-Each table is keyed (users by (domain, username), nicknames by (domain, nickname), lists by
-(domain, list_name), recipients by (domain, list_name, recipient)).  Changes are checked
-against the current rows with one join per table: creating or adding something that exists
-is rejected with code 1300 (EntityExists), and changing or removing something that does
-not exist with 1301 (EntityDoesNotExist).  A nickname needs an existing user and a
-recipient an existing list (1301 otherwise).  One change per key per call; later ones are
-rejected as superseded.  Passwords are never handled.
+"""Ordered changes to directory accounts: users, nicknames, mailing lists and their recipients.
+
+A nickname is accepted only if its user exists at that moment, and leaves with that user; a
+recipient depends on its list in the same way.  So users and lists are replayed first.  Changes
+that depend on them ride along and learn which life of their owner they found, and when that
+life ends.  With this, nicknames and recipients are replayed on their own.
+
+Creating what exists is rejected with code 1300, changing or removing what does not exist, or
+adding to it, with 1301.  Passwords are never handled.
 """
 
 from __future__ import annotations
 
+import sys
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ENTITY_EXISTS = 1300
-ENTITY_DOES_NOT_EXIST = 1301
+from syncweave.operators.sequence import fold_in_order
+from syncweave.session import land
+
+# Executors may lack this package; the functions that replay changes travel with the job.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-USERS_DDL = "domain STRING, username STRING, given_name STRING, family_name STRING, suspended BOOLEAN"
-NICKNAMES_DDL = "domain STRING, nickname STRING, username STRING"
-LISTS_DDL = "domain STRING, list_name STRING"
-RECIPIENTS_DDL = "domain STRING, list_name STRING, recipient STRING"
-CHANGES_DDL = (
-    "change_id BIGINT, entity STRING, op STRING, domain STRING, name STRING, username STRING, "
-    "given_name STRING, family_name STRING, list_name STRING, recipient STRING"
+ENTITY_EXISTS, ENTITY_DOES_NOT_EXIST = 1300, 1301
+REASONS = {ENTITY_EXISTS: "EntityExists", ENTITY_DOES_NOT_EXIST: "EntityDoesNotExist"}
+KEYS = ["entity", "domain", "name"]
+LANDED = -(2**63)
+OWNER_DDL = (
+    "entity STRING, domain STRING, name STRING, change_id BIGINT, op STRING, code INT, born BIGINT, child STRING, "
+    "given_name STRING, family_name STRING, suspended BOOLEAN"
 )
-OUTCOME_COLUMNS = ("change_id", "entity", "op", "domain", "name", "outcome", "error_code", "reason")
+CHILD_DDL = "entity STRING, domain STRING, name STRING, change_id BIGINT, op STRING, code INT, username STRING, died BIGINT"
 
 
 @dataclass
 class Accounts:
+    """users (domain, username, given_name, family_name, suspended), nicknames (domain, nickname,
+    username), lists (domain, list_name) and recipients (domain, list_name, recipient)."""
+
     users: DataFrame
     nicknames: DataFrame
     lists: DataFrame
     recipients: DataFrame
 
 
-def _one_per_key(changes: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
-    w = Window.partitionBy(*keys).orderBy("change_id")
-    ordered = changes.withColumn("_n", F.row_number().over(w))
-    extra = ordered.filter(F.col("_n") > 1).select(
-        *[F.col(c) for c in ("change_id", "entity", "op", "domain", "name")],
-        F.lit("rejected").alias("outcome"),
-        F.lit(None).cast("int").alias("error_code"),
-        F.lit("Superseded").alias("reason"),
+def replay_owner(state: dict | None, step) -> tuple[dict | None, tuple]:
+    """One step of a user or list; ``state`` holds its present life, or is None while it does not exist.
+
+    'ask' changes nothing: it tells a dependent change which life, if any, it found.
+    """
+    code, told = None, state
+    if step.op == "ask":
+        pass
+    elif step.op in ("landed", "create"):
+        if state is None:
+            told = state = {"born": step.change_id, "given": step.given_name, "family": step.family_name, "suspended": bool(step.suspended)}
+        else:
+            code = ENTITY_EXISTS
+    elif state is None:
+        code = ENTITY_DOES_NOT_EXIST
+    elif step.op == "delete":
+        state = None
+    elif step.op == "update":
+        told = state = state | {"given": step.given_name or state["given"], "family": step.family_name or state["family"]}
+    else:
+        told = state = state | {"suspended": step.op == "suspend"}
+    told = told or {"born": None, "given": None, "family": None, "suspended": None}
+    return state, (
+        step.entity, step.domain, step.name, step.change_id, step.op, code,
+        told["born"], step.child, told["given"], told["family"], told["suspended"],
     )
-    return ordered.filter(F.col("_n") == 1).drop("_n"), extra
-
-
-def _verdict(op: Column, exists: Column, creates: tuple[str, ...], parent_ok: Column | None = None) -> tuple[Column, Column]:
-    is_create = op.isin(*creates)
-    code = F.when(is_create & exists, F.lit(ENTITY_EXISTS)).when(~is_create & ~exists, F.lit(ENTITY_DOES_NOT_EXIST))
-    if parent_ok is not None:
-        code = F.when(is_create & ~parent_ok, F.lit(ENTITY_DOES_NOT_EXIST)).otherwise(code)
-    reason = F.when(code == ENTITY_EXISTS, "EntityExists").when(code == ENTITY_DOES_NOT_EXIST, "EntityDoesNotExist")
-    return code, reason
 
 
-def _outcomes(decided: DataFrame) -> DataFrame:
-    return decided.select(
-        "change_id", "entity", "op", "domain", "name",
-        F.when(F.col("error_code").isNull(), "applied").otherwise("rejected").alias("outcome"),
-        F.col("error_code").cast("int").alias("error_code"),
-        "reason",
+def replay_child(state: tuple | None, step) -> tuple[tuple | None, tuple]:
+    """One step of a nickname or recipient; ``state`` is (username, the change that ends its owner's life)."""
+    if state and state[1] is not None and state[1] < step.change_id:
+        state = None
+    code = None
+    if step.op == "landed":
+        state = state or (step.username, step.died)
+    elif step.op == "create":
+        if step.born is None:
+            code = ENTITY_DOES_NOT_EXIST
+        elif state:
+            code = ENTITY_EXISTS
+        else:
+            state = (step.username, step.died)
+    elif state is None:
+        code = ENTITY_DOES_NOT_EXIST
+    else:
+        state = None
+    username, died = state or (None, None)
+    return state, (step.entity, step.domain, step.name, step.change_id, step.op, code, username, died)
+
+
+def apply_account_changes(accounts: Accounts, changes: DataFrame) -> tuple[Accounts, DataFrame]:
+    """Replay changes (change_id, domain, entity, op, name, username, given_name, family_name) in order.
+
+    A recipient's name is ``list/address``.  Returns the next accounts and one outcome per change:
+    change_id, entity, op, domain, name, outcome ('applied' or 'rejected'), error_code and reason.
+    """
+    landed, text = F.lit(LANDED).cast("long").alias("change_id"), lambda name: F.lit(None).cast("string").alias(name)
+    list_of = F.substring_index("name", "/", 1)
+    blank = [text("given_name"), text("family_name"), F.lit(None).cast("boolean").alias("suspended")]
+    children = changes.where("entity IN ('nickname', 'recipient')").select(*KEYS, "change_id", "op", "username").unionByName(
+        accounts.nicknames.select(F.lit("nickname").alias("entity"), "domain", F.col("nickname").alias("name"), landed, F.lit("landed").alias("op"), "username")
+    ).unionByName(
+        accounts.recipients.select(
+            F.lit("recipient").alias("entity"), "domain", F.concat_ws("/", "list_name", "recipient").alias("name"), landed, F.lit("landed").alias("op"), text("username")
+        )
     )
-
-
-def apply_directory_changes(accounts: Accounts, changes: DataFrame) -> tuple[Accounts, DataFrame]:
-    """Apply user, nickname, list and recipient changes; return the next tables and every outcome."""
-    outcomes: list[DataFrame] = []
-
-    # Users: create, update, suspend, restore, delete.
-    uc, extra = _one_per_key(changes.filter(F.col("entity") == "user"), ["domain", "name"])
-    outcomes.append(extra)
-    users = accounts.users
-    cur = users.select("domain", F.col("username").alias("name"), F.lit(True).alias("_exists"))
-    d = uc.join(cur, ["domain", "name"], "left").withColumn("_exists", F.coalesce("_exists", F.lit(False)))
-    code, reason = _verdict(F.col("op"), F.col("_exists"), ("create",))
-    d = d.withColumn("error_code", code).withColumn("reason", reason)
-    outcomes.append(_outcomes(d))
-    ok = d.filter(F.col("error_code").isNull())
-    created = ok.filter(F.col("op") == "create").select(
-        "domain", F.col("name").alias("username"), "given_name", "family_name", F.lit(False).alias("suspended")
-    )
-    deleted = ok.filter(F.col("op") == "delete").select("domain", F.col("name").alias("username"))
-    edits = ok.filter(F.col("op").isin("update", "suspend", "restore")).select(
-        "domain", F.col("name").alias("username"), F.col("op").alias("_op"),
-        F.col("given_name").alias("_g"), F.col("family_name").alias("_f"),
+    asks = children.where("op IN ('create', 'landed')").select(
+        F.when(F.col("entity") == "nickname", "user").otherwise("list").alias("entity"), "domain",
+        F.when(F.col("entity") == "nickname", F.col("username")).otherwise(list_of).alias("name"),
+        F.greatest("change_id", F.lit(LANDED + 1)).alias("change_id"), F.lit("ask").alias("op"), *blank, F.col("name").alias("child"),
     )
-    kept = users.join(deleted, ["domain", "username"], "left_anti").join(edits, ["domain", "username"], "left")
-    next_users = kept.select(
-        "domain",
-        "username",
-        F.when(F.col("_op") == "update", F.coalesce("_g", "given_name")).otherwise(F.col("given_name")).alias("given_name"),
-        F.when(F.col("_op") == "update", F.coalesce("_f", "family_name")).otherwise(F.col("family_name")).alias("family_name"),
-        F.when(F.col("_op") == "suspend", True).when(F.col("_op") == "restore", False).otherwise(F.col("suspended")).alias("suspended"),
-    ).unionByName(created)
-
-    # Nicknames: add (needs the user), remove.  A deleted user takes its nicknames with it.
-    nc, extra = _one_per_key(changes.filter(F.col("entity") == "nickname"), ["domain", "name"])
-    outcomes.append(extra)
-    nicknames = accounts.nicknames.join(deleted, ["domain", "username"], "left_anti")
-    cur = nicknames.select("domain", F.col("nickname").alias("name"), F.lit(True).alias("_exists"))
-    owners = next_users.select("domain", "username", F.lit(True).alias("_owner"))
-    d = (
-        nc.join(cur, ["domain", "name"], "left")
-        .join(owners, ["domain", "username"], "left")
-        .withColumn("_exists", F.coalesce("_exists", F.lit(False)))
+    owners = accounts.users.select(
+        F.lit("user").alias("entity"), "domain", F.col("username").alias("name"), landed, F.lit("landed").alias("op"),
+        "given_name", "family_name", "suspended", text("child"),
+    ).unionByName(accounts.lists.select(
+        F.lit("list").alias("entity"), "domain", F.col("list_name").alias("name"), landed, F.lit("landed").alias("op"), *blank, text("child")
+    )).unionByName(changes.where("entity IN ('user', 'list')").select(
+        *KEYS, "change_id", "op", "given_name", "family_name", F.lit(False).alias("suspended"), text("child")
+    )).unionByName(asks)
+    lives = land(fold_in_order(owners, KEYS, "change_id", replay_owner, OWNER_DDL), "account-owners")
+
+    ends = lives.where("op = 'delete' AND code IS NULL").select(*KEYS, "born", F.col("change_id").alias("died"))
+    child_of = F.when(F.col("entity") == "user", "nickname").otherwise("recipient").alias("entity")
+    found = lives.where("op = 'ask' AND born IS NOT NULL").join(ends, [*KEYS, "born"], "left").select(
+        child_of, "domain", F.col("child").alias("name"), F.when(F.col("change_id") == LANDED + 1, LANDED).otherwise(F.col("change_id")).alias("change_id"), "born", "died"
+    ).distinct()
+    steps = children.join(found, [*KEYS, "change_id"], "left")
+    kept = land(fold_in_order(steps, KEYS, "change_id", replay_child, CHILD_DDL), "account-children")
+
+    alive = lives.where("op != 'ask' AND code IS NULL").groupBy(*KEYS).agg(
+        F.max_by(F.struct("op", "given_name", "family_name", "suspended"), "change_id").alias("last")
+    ).select(*KEYS, "last.*").where("op != 'delete'")
+    left = kept.where("code IS NULL").groupBy(*KEYS).agg(F.max_by(F.struct("op", "username", "died"), "change_id").alias("last"))
+    left = left.select(*KEYS, "last.*").where("op != 'delete' AND died IS NULL")
+    following = Accounts(
+        alive.where("entity = 'user'").select("domain", F.col("name").alias("username"), "given_name", "family_name", "suspended"),
+        left.where("entity = 'nickname'").select("domain", F.col("name").alias("nickname"), "username"),
+        alive.where("entity = 'list'").select("domain", F.col("name").alias("list_name")),
+        left.where("entity = 'recipient'").select("domain", list_of.alias("list_name"), F.expr("substring(name, length(substring_index(name, '/', 1)) + 2)").alias("recipient")),
     )
-    code, reason = _verdict(F.col("op"), F.col("_exists"), ("add",), F.coalesce("_owner", F.lit(False)))
-    d = d.withColumn("error_code", code).withColumn("reason", reason)
-    outcomes.append(_outcomes(d))
-    ok = d.filter(F.col("error_code").isNull())
-    added = ok.filter(F.col("op") == "add").select("domain", F.col("name").alias("nickname"), "username")
-    removed = ok.filter(F.col("op") == "remove").select("domain", F.col("name").alias("nickname"))
-    next_nicknames = nicknames.join(removed, ["domain", "nickname"], "left_anti").unionByName(added)
-
-    # Lists: create, delete (a deleted list takes its recipients with it).
-    lc, extra = _one_per_key(changes.filter(F.col("entity") == "list"), ["domain", "name"])
-    outcomes.append(extra)
-    lists = accounts.lists
-    cur = lists.select("domain", F.col("list_name").alias("name"), F.lit(True).alias("_exists"))
-    d = lc.join(cur, ["domain", "name"], "left").withColumn("_exists", F.coalesce("_exists", F.lit(False)))
-    code, reason = _verdict(F.col("op"), F.col("_exists"), ("create",))
-    d = d.withColumn("error_code", code).withColumn("reason", reason)
-    outcomes.append(_outcomes(d))
-    ok = d.filter(F.col("error_code").isNull())
-    dropped = ok.filter(F.col("op") == "delete").select("domain", F.col("name").alias("list_name"))
-    next_lists = lists.join(dropped, ["domain", "list_name"], "left_anti").unionByName(
-        ok.filter(F.col("op") == "create").select("domain", F.col("name").alias("list_name"))
-    )
-
-    # Recipients: add (needs the list), remove.  The key is (list, address).
-    rc = changes.filter(F.col("entity") == "recipient")
-    rc, extra = _one_per_key(rc, ["domain", "list_name", "recipient"])
-    outcomes.append(extra)
-    recipients = accounts.recipients.join(dropped, ["domain", "list_name"], "left_anti")
-    cur = recipients.select("domain", "list_name", "recipient", F.lit(True).alias("_exists"))
-    parents = next_lists.select("domain", "list_name", F.lit(True).alias("_list"))
-    d = (
-        rc.join(cur, ["domain", "list_name", "recipient"], "left")
-        .join(parents, ["domain", "list_name"], "left")
-        .withColumn("_exists", F.coalesce("_exists", F.lit(False)))
+    columns = [*KEYS, "change_id", "op", "code"]
+    outcomes = lives.where("op NOT IN ('ask', 'landed')").select(columns).unionByName(kept.where("op != 'landed'").select(columns))
+    reason = F.when(F.col("code") == ENTITY_EXISTS, REASONS[ENTITY_EXISTS]).when(F.col("code").isNotNull(), REASONS[ENTITY_DOES_NOT_EXIST])
+    return following, outcomes.select(
+        "change_id", "entity", "op", "domain", "name", F.when(F.col("code").isNull(), "applied").otherwise("rejected").alias("outcome"),
+        F.col("code").alias("error_code"), reason.alias("reason"),
     )
-    code, reason = _verdict(F.col("op"), F.col("_exists"), ("add",), F.coalesce("_list", F.lit(False)))
-    d = d.withColumn("error_code", code).withColumn("reason", reason)
-    outcomes.append(_outcomes(d))
-    ok = d.filter(F.col("error_code").isNull())
-    next_recipients = recipients.join(
-        ok.filter(F.col("op") == "remove").select("domain", "list_name", "recipient"),
-        ["domain", "list_name", "recipient"],
-        "left_anti",
-    ).unionByName(ok.filter(F.col("op") == "add").select("domain", "list_name", "recipient"))
-
-    out = outcomes[0]
-    for o in outcomes[1:]:
-        out = out.unionByName(o)
-    return Accounts(next_users, next_nicknames, next_lists, next_recipients), out

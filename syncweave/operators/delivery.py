@@ -29,6 +29,9 @@ RECEIPT_DDL = (
     "error_xml STRING, done_at TIMESTAMP_NTZ"
 )
 
+#: What the receipt of a row says that an earlier failure of its contact held back.
+NOT_SENT = "not sent: an earlier row of this contact failed"
+
 
 @dataclass
 class Request:
@@ -80,11 +83,12 @@ def _deliver_partition(
                 if writer is None:
                     writer = make_writer()
                 cid = int(row.contact_id)
-                if cid in stopped:
-                    continue
                 rid = current.get(cid, row.remote_id)
                 action = row.action
                 now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+                if cid in stopped:
+                    out.append((run_id, row.queue_id, cid, action, False, rid, NOT_SENT, now))
+                    continue
                 if action == "noop":
                     out.append((run_id, row.queue_id, cid, action, True, rid, None, now))
                     continue
@@ -123,8 +127,8 @@ def deliver(
 ) -> DataFrame:
     """Receipts for queue rows carrying ``action``, ``remote_id`` and ``entry_xml``.
 
-    A contact's rows go out in order up to its first failure.  Later ones get no receipt and
-    stay queued.
+    A contact's rows go out in order up to its first failure.  Later ones are not sent; their
+    receipts say so and are not ok, so they stay queued.
     """
     staged = (
         actions.select("queue_id", "contact_id", "remote_id", "action", "entry_xml")

@@ -266,6 +266,11 @@ def _last_per_key(pairs: Column) -> Column:
 
 def sheet_rows(pages: DataFrame) -> DataFrame:
     """Sheet row feeds as records: row id, title and a field map (the last of a repeated name wins)."""
+    return sheet_entries(pages).drop("sheet_url")
+
+
+def sheet_entries(pages: DataFrame) -> DataFrame:
+    """Sheet rows with ``sheet_url``, the part of their entry id before the row id."""
     good = good_pages(pages.filter(kind_of(F.col("page_url")) == "list"), latest_only=True).filter(
         F.col("kind") == "list"
     )
@@ -277,6 +282,7 @@ def sheet_rows(pages: DataFrame) -> DataFrame:
     return rows.select(
         "page_url",
         "position",
+        F.regexp_extract(F.col("entry_id"), r"^(.*)/[^/]*$", 1).alias("sheet_url"),
         F.regexp_extract(F.col("entry_id"), r"([^/]*)$", 1).alias("row_id"),
         "title",
         F.map_from_entries(_last_per_key(fields)).alias("fields"),

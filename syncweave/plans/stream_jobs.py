@@ -1,8 +1,9 @@
 """Streaming jobs over stored tables, each taking ``(spark, location)`` and returning what the stream wrote.
 
-The streams read the table's own files.  All files present go into one micro-batch, so rows of
-a key are replayed in order whatever order the files were written in; a service that follows
-a landing folder calls the ``streaming`` functions itself and sets the files per micro-batch.
+The streams read the table's own files.  Where the order of rows matters all files present go
+into one micro-batch, whatever order they were written in; streams over the change log, whose
+order does not, take a bounded number each time.  A service that follows a landing folder calls
+the ``streaming`` functions itself and sets the files per micro-batch.
 """
 
 from __future__ import annotations
@@ -13,7 +14,11 @@ from syncweave.plans import sync
 from syncweave.plans.store import SyncStore
 from syncweave.session import scratch_path
 from syncweave.sources.tables import read_sources, read_table, schema_of, table_path
-from syncweave.streaming import counts, ingest, replay, sync_stream
+from syncweave.streaming import counts, group_stream, ingest, replay, sync_stream
+
+#: Files of the change log that one micro-batch takes at most.
+LOG_FILES = 16
+GROUPS = (1, 2)
 
 
 def _files(location: str, table: str) -> str:
@@ -52,4 +57,13 @@ def sync_stream_job(spark: SparkSession, location: str) -> DataFrame:
     ver = sync.seed(store, spark.createDataFrame([], schema_of("sync_queue")), read_table(spark, location, "sync_state"))
     store.record_run(ver.run_id, None, 0, 0, ver.queue, ver.state, ver.directory)
     _, checkpoint = _sink(spark, "stream-sync")
-    return sync_stream.run_sync_stream(spark, _files(location, "change_log"), read_sources(spark, location), store, checkpoint, None)
+    return sync_stream.run_sync_stream(spark, _files(location, "change_log"), read_sources(spark, location), store, checkpoint, LOG_FILES)
+
+
+def sync_group_stream_job(spark: SparkSession, location: str) -> DataFrame:
+    """Every contact that group sync captured while it read the change log, as last captured."""
+    root = scratch_path(spark, "group-stream")
+    return group_stream.run_group_stream(
+        spark, _files(location, "change_log"), read_sources(spark, location), f"{root}/store", f"{root}/checkpoint", GROUPS,
+        max_files_per_trigger=LOG_FILES,
+    )

@@ -47,6 +47,10 @@ SCHEMAS: dict[str, str] = {
     "who ARRAY<STRUCT<email: STRING, rel: STRING, status: STRING>>, updated TIMESTAMP",
     "sheet_cells": "edit_id BIGINT, sheet_id STRING, row_no INT, col_no INT, input_value STRING, "
     "numeric_value DOUBLE, display_value STRING, edited TIMESTAMP",
+    "row_edits": "edit_id BIGINT, sheet_url STRING, row_id STRING, op STRING, fields ARRAY<STRUCT<name: STRING, value: STRING>>",
+    "entry_changes": "change_id BIGINT, entry_id STRING, op STRING, if_match STRING, title STRING, content STRING",
+    "account_changes": "change_id BIGINT, domain STRING, entity STRING, op STRING, name STRING, username STRING, "
+    "given_name STRING, family_name STRING",
 }
 
 # Key columns per source table, used to find duplicate keys and orphans.

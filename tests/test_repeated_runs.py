@@ -89,4 +89,4 @@ def test_delivery_stops_at_a_contacts_first_failure():
     rows = pd.DataFrame([(1, 1, None, "create", ""), (2, 1, None, "update", ""), (3, 2, None, "create", ""), (4, 2, None, "update", "")],
                         columns=["queue_id", "contact_id", "remote_id", "action", "entry_xml"])
     out = pd.concat(delivery._deliver_partition(iter([rows]), Refusing, 1, "http://x"))
-    assert out["queue_id"].tolist() == [1, 3, 4] and out["ok"].tolist() == [False, True, True]
+    assert out["queue_id"].tolist() == [1, 2, 3, 4] and out["ok"].tolist() == [False, False, True, True]

@@ -98,7 +98,7 @@ def test_delivery_carries_new_ids_and_isolates_failures(spark):
     got = {r.queue_id: r for r in delivery.deliver(actions, FailingWriter, 7, "https://h/s").collect()}
     assert got[1].ok and got[1].remote_id == "new-1"
     assert got[2].ok and got[2].remote_id == "new-1"
-    assert not got[3].ok and got[4].ok
+    assert not got[3].ok and not got[4].ok and got[4].error_xml == delivery.NOT_SENT
     assert got[5].ok and got[6].ok and got[6].remote_id is None
     pending = queue.pending_after_failure(delivery.deliver(actions, FailingWriter, 7, "https://h/s"))
     assert {r.queue_id for r in pending.collect()} == {3, 4}
