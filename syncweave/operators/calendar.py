@@ -8,7 +8,6 @@ produces a bounded ``sequence`` and the explode stays proportional to the output
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,27 +21,42 @@ def _ts(value: dt.datetime) -> Column:
     return F.lit(value).cast("timestamp")
 
 
-def events_in_window(
-    events: DataFrame, windows: Iterable[tuple[str, dt.datetime, dt.datetime | None]]
-) -> DataFrame:
-    """(window, event) pairs where ``start_at < hi`` and ``end_at > lo`` (a NULL end equals the start).
+WINDOWS_DDL = "window_id STRING, lo TIMESTAMP, hi TIMESTAMP"
+
+
+def _day(c: Column) -> Column:
+    """The UTC day of a time, counted from 1970."""
+    return F.floor(F.unix_micros(c) / DAY_MICROS)
 
-    Windows are a short parameter list, so each becomes one filtered scan (its bounds reach
-    the Parquet reader) and the scans are unioned; no join is needed.
+
+def events_in_window(events: DataFrame, windows: DataFrame) -> DataFrame:
+    """(window, event) pairs where ``start_at < hi`` and ``end_at > lo`` (a NULL end equals the start, a NULL ``hi`` is open).
+
+    An event overlaps a window if it starts inside it or is under way when it opens.  The first
+    kind meets on the event's first day, which is one of the window's; the second on the window's
+    first day, which is one of the event's.  So any number of windows takes one join by day, and
+    each pair is found once.
     """
-    end = F.coalesce(F.col("end_at"), F.col("start_at"))
-    parts = []
-    for window_id, lo, hi in windows:
-        cond = end > _ts(lo)
-        if hi is not None:
-            cond = cond & (F.col("start_at") < _ts(hi))
-        parts.append(
-            events.filter(cond).select(F.lit(window_id).alias("window_id"), "event_id", "calendar_id", "status")
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    found = events.select("event_id", "calendar_id", "status", "start_at", F.coalesce("end_at", "start_at").alias("end_at"))
+    found = found.where("start_at IS NOT NULL")
+    ends = found.agg(F.min(_day(F.col("start_at"))), F.max(_day(F.col("start_at")))).first()
+    opens = windows.agg(F.min(_day(F.col("lo"))), F.max(_day(F.col("lo")))).first()
+    if ends[0] is None or opens[0] is None:
+        ends = opens = (0, 0)
+    days = lambda first, last, bounds: F.explode(F.filter(
+        F.sequence(F.greatest(first, F.lit(bounds[0])), F.greatest(F.least(last, F.lit(bounds[1])), first, F.lit(bounds[0]))), lambda d: d <= F.lit(bounds[1])
+    ))
+    last_day = F.coalesce(_day(F.col("hi")), F.lit(ends[1]))
+    started = found.withColumn("day", _day(F.col("start_at"))).join(
+        windows.select("*", days(_day(F.col("lo")), last_day, ends).alias("day")), "day"
+    ).where("start_at >= lo")
+    under_way = found.where("end_at > start_at").select("*", days(_day(F.col("start_at")), _day(F.col("end_at")), opens).alias("day")).join(
+        windows.withColumn("day", _day(F.col("lo"))), "day"
+    ).where("start_at < lo")
+    overlaps = F.col("hi").isNull() | (F.col("start_at") < F.col("hi"))
+    return started.unionByName(under_way).where(overlaps & (F.col("end_at") > F.col("lo"))).select(
+        "window_id", "event_id", "calendar_id", "status"
+    )
 
 
 def future_window(as_of: dt.datetime, window_id: str = "future") -> tuple[str, dt.datetime, None]:
@@ -86,8 +100,10 @@ def occurrences(events: DataFrame, lo: dt.datetime, hi: dt.datetime) -> DataFram
         ).alias("_k"),
     )
     k = F.col("_k")
+    first_day = F.floor(s_us / DAY_MICROS)
+    month_day = F.unix_date(F.add_months(F.date_from_unix_date(first_day.cast("int")), (k * interval).cast("int")))
     occ = F.when(
-        freq == "MONTHLY", F.col("start_at") + F.make_interval(F.lit(0), (k * interval).cast("int"))
+        freq == "MONTHLY", F.timestamp_micros(month_day * F.lit(DAY_MICROS) + s_us - first_day * DAY_MICROS)
     ).otherwise(F.timestamp_micros(s_us + k * step_us))
     rec = ks.withColumn("occurrence_start", occ).filter(
         F.col("rule_until").isNull() | (F.col("occurrence_start") <= F.col("rule_until"))
@@ -130,32 +146,30 @@ def calendar_busy_time(events: DataFrame, lo: dt.datetime, hi: dt.datetime) -> D
     occ = expand_recurrences(busy_rows, lo, hi, exceptions=events).filter(
         F.col("occurrence_end") > F.col("occurrence_start")
     )
-    first_day = F.to_date(F.col("occurrence_start"))
-    last_day = F.to_date(F.col("occurrence_end") - F.expr("INTERVAL 1 MICROSECOND"))
+    start, end = _micros(F.col("occurrence_start")), _micros(F.col("occurrence_end"))
     per_day = occ.select(
-        "calendar_id", "occurrence_start", "occurrence_end", F.explode(F.sequence(first_day, last_day)).alias("day")
+        "calendar_id", start.alias("start"), end.alias("end"),
+        F.explode(F.sequence(F.floor(start / DAY_MICROS), F.floor((end - 1) / DAY_MICROS))).alias("number"),
     )
-    day_start = F.to_timestamp(F.col("day"))
-    day_end = F.to_timestamp(F.date_add(F.col("day"), 1))
     clipped = per_day.select(
         "calendar_id",
-        "day",
-        F.greatest(F.col("occurrence_start"), day_start).alias("s"),
-        F.least(F.col("occurrence_end"), day_end).alias("e"),
+        F.date_from_unix_date(F.col("number").cast("int")).alias("day"),
+        F.greatest(F.col("start"), F.col("number") * DAY_MICROS).alias("s"),
+        F.least(F.col("end"), (F.col("number") + 1) * DAY_MICROS).alias("e"),
     ).filter(F.col("e") > F.col("s"))
     # Merge overlapping intervals: a new island starts when an interval begins after every earlier end.
     w = Window.partitionBy("calendar_id", "day").orderBy("s", "e")
     seen = clipped.withColumn(
-        "_reach", F.max(_micros(F.col("e"))).over(w.rowsBetween(Window.unboundedPreceding, -1))
+        "_reach", F.max("e").over(w.rowsBetween(Window.unboundedPreceding, -1))
     )
     islands = seen.withColumn(
         "_island",
-        F.sum(F.when(F.col("_reach").isNull() | (_micros(F.col("s")) > F.col("_reach")), 1).otherwise(0)).over(
+        F.sum(F.when(F.col("_reach").isNull() | (F.col("s") > F.col("_reach")), 1).otherwise(0)).over(
             w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         ),
     )
     merged = islands.groupBy("calendar_id", "day", "_island").agg(
-        F.min(_micros(F.col("s"))).alias("_s"), F.max(_micros(F.col("e"))).alias("_e"), F.count(F.lit(1)).alias("_n")
+        F.min("s").alias("_s"), F.max("e").alias("_e"), F.count(F.lit(1)).alias("_n")
     )
     return merged.groupBy("calendar_id", "day").agg(
         (F.sum(F.col("_e") - F.col("_s")) / 60_000_000.0).alias("busy_minutes"),

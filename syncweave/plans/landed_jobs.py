@@ -218,7 +218,7 @@ WHERE COALESCE(end_at, start_at) > TIMESTAMPTZ '2026-06-01 00:00:00+00'
 
 
 def events_in_window_job(spark: SparkSession, location: str) -> DataFrame:
-    return calendar.events_in_window(_events(spark, location), WINDOWS)
+    return calendar.events_in_window(_events(spark, location), spark.createDataFrame(WINDOWS, calendar.WINDOWS_DDL))
 
 
 def expand_recurrences_job(spark: SparkSession, location: str) -> DataFrame:

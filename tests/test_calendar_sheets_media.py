@@ -205,3 +205,32 @@ def test_row_edits(spark):
     out = sheets.apply_row_edits(rows, edits, add_fields=("note",), remove_fields=("b",))
     got = {r.row_id: dict(r.fields) for r in out.collect()}
     assert got == {"r1": {"c": "9", "note": ""}, "r3": {"note": ""}, "r4": {"a": "5", "note": ""}}
+
+
+def test_thousands_of_windows_equal_plain_overlaps(spark, scale_dir):
+    import datetime as dt
+    import random
+
+    rng, day = random.Random(3), dt.timedelta(days=1)
+    events = read_table(spark, scale_dir, "calendar_events")
+    rows = [(r.event_id, r.start_at, r.end_at or r.start_at) for r in events.collect()]
+    edges = [t for r in rows[:200] for t in r[1:]]
+    windows = []
+    for i in range(2000):
+        lo = rng.choice(edges) + rng.choice([0, 0, -1, 3]) * day
+        windows.append((str(i), lo, None if i % 500 == 0 else lo + rng.choice([0, 0.1, 1, 9]) * day))
+    want = {(w, e) for w, lo, hi in windows for e, start, end in rows if (hi is None or start < hi) and end > lo}
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    table = spark.createDataFrame(windows, calendar.WINDOWS_DDL)
+    found = [(r.window_id, r.event_id) for r in calendar.events_in_window(events, table).collect()]
+    assert len(found) == len(want) and set(found) == want
+    assert calendar.events_in_window(events, table.limit(0)).count() == 0
+
+    lo, hi = dt.datetime(2024, 1, 1), dt.datetime(2024, 4, 1)
+    busy = lambda: sorted((r.calendar_id, str(r.day), r.busy_minutes, r.occurrences) for r in calendar.calendar_busy_time(events, lo, hi).collect())
+    here = busy()
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        assert busy() == here
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
