@@ -1,81 +1,63 @@
 """Queue replay across micro-batches with per-contact state.
 
-State per contact is whether its directory entry exists and its last queue id.  Inside a
-micro-batch a contact's rows are taken in queue-id order; a row whose queue id is below
-the contact's last one is flagged as out of order instead of being silently reordered.
-State has one small entry per contact and never expires, since a contact can be queued
-again at any time.
+State per contact is whether its directory entry exists and its last queue id.  It is a stored
+table that each micro-batch joins and then changes for its own contacts alone.  Inside a
+micro-batch rows look back by ranges of queue ids, so a contact that holds much of the queue is
+spread over many tasks.  A row whose queue id is below the contact's last one is flagged as out
+of order instead of being silently reordered.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
-from syncweave.functions.presence import ABSENT_TEXT
+from syncweave.functions.presence import is_present
+from syncweave.operators.capture import action_for
+from syncweave.operators.sequence import with_previous
+from syncweave.plans.change_store import ChangeStore
 from syncweave.sources.tables import schema_of
 from syncweave.streaming.common import landing_stream, read_batches, start, write_batch
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 ACTION_DDL = "queue_id BIGINT, contact_id BIGINT, action STRING, error STRING"
-STATE_DDL = "entry_exists BOOLEAN, last_queue_id BIGINT"
-
-
-def _present(value) -> bool:
-    return value is not None and not (isinstance(value, float) and pd.isna(value)) and value not in ABSENT_TEXT
-
+STATE_DDL = "contact_id BIGINT, entry_exists BOOLEAN, last_queue_id BIGINT"
 
-def _decide(deleted: bool, exists: bool) -> str:
-    if not deleted:
-        return "update" if exists else "create"
-    return "delete" if exists else "noop"
 
-
-def replay_group(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches), ignore_index=True).sort_values("queue_id", kind="stable")
-    exists, last = (None, None)
-    if state.exists:
-        exists, last = state.get
-    out = []
-    for r in rows.itertuples(index=False):
-        qid = int(r.queue_id)
-        if last is not None and qid < last:
-            out.append((qid, int(r.contact_id), None, "out_of_order"))
-            continue
-        if last is None:
-            exists = _present(r.remote_id)
-        deleted = bool(r.is_deleted)
-        out.append((qid, int(r.contact_id), _decide(deleted, bool(exists)), None))
-        exists = not deleted
-        last = qid
-    if last is not None:
-        state.update((bool(exists), int(last)))
-    yield pd.DataFrame(out, columns=["queue_id", "contact_id", "action", "error"])
-
-
-def replay_stream(queue_stream: DataFrame) -> DataFrame:
-    """Per queue row: its action given the contact's earlier rows, across micro-batches."""
-    return (
-        queue_stream.select("queue_id", "contact_id", "remote_id", "is_deleted")
-        .groupBy("contact_id")
-        .applyInPandasWithState(replay_group, ACTION_DDL, STATE_DDL, "append", GroupStateTimeout.NoTimeout)
+def decide_batch(rows: DataFrame, state: DataFrame) -> DataFrame:
+    """``ACTION_DDL`` rows of one micro-batch, with ``is_deleted``, given each contact's stored state."""
+    known = rows.select("queue_id", "contact_id", "remote_id", "is_deleted").join(state, "contact_id", "left")
+    late = F.col("queue_id") < F.col("last_queue_id")
+    flagged = known.where(late).select(
+        "queue_id", "contact_id", F.lit(None).cast("string").alias("action"), F.lit("out_of_order").alias("error"), "is_deleted"
+    )
+    ordered = with_previous(known.where(F.col("last_queue_id").isNull() | ~late), "contact_id", "queue_id", ["is_deleted"])
+    before = F.when(F.col("has_prev"), ~F.col("prev_is_deleted")).otherwise(F.coalesce("entry_exists", is_present("remote_id")))
+    return ordered.select(
+        "queue_id", "contact_id", action_for(F.col("is_deleted"), before).alias("action"), F.lit(None).cast("string").alias("error"), "is_deleted"
+    ).unionByName(flagged)
+
+
+def replay_batch(store: ChangeStore, rows: DataFrame, batch_id: int, sink: str) -> None:
+    """Append one micro-batch's actions and carry the state on; a batch that is done already is skipped."""
+    if (store.resume() or 0) > batch_id:
+        return
+    decided_rows = store.replace("decided", decide_batch(rows, store.read("state")))
+    write_batch(decided_rows.select("queue_id", "contact_id", "action", "error"), sink, batch_id)
+    last = decided_rows.where("error IS NULL").groupBy("contact_id").agg(
+        F.max_by(~F.col("is_deleted"), "queue_id").alias("entry_exists"), F.max("queue_id").alias("last_queue_id")
     )
+    store.change("state", last)
+    store.record(batch_id + 1)
 
 
 def run_replay(
     spark: SparkSession, source: str, sink: str, checkpoint: str, max_files_per_trigger: int | None = 1
 ) -> DataFrame:
     """Drain the landed queue through the stream; returns every decided row (errors flagged)."""
+    store = ChangeStore(spark, f"{sink}-state", {"state": STATE_DDL, "decided": f"{ACTION_DDL}, is_deleted BOOLEAN"})
     stream = landing_stream(spark, source, schema_of("sync_queue"), max_files_per_trigger)
-    start(replay_stream(stream), lambda df, bid: write_batch(df, sink, bid), checkpoint, "append").awaitTermination()
+    start(stream, lambda rows, batch_id: replay_batch(store, rows, batch_id, sink), checkpoint).awaitTermination()
     return read_batches(spark, sink, StructType.fromDDL(ACTION_DDL))
 
 

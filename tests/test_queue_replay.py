@@ -2,13 +2,15 @@
 
 import random
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from syncweave.operators import queue
 from syncweave.operators.directory import apply_to_directory, standin_directory
-from syncweave.sources.tables import schema_of
+from syncweave.sources.tables import read_table, schema_of
+from syncweave.streaming import replay
 
 
 def queue_df(spark, rows):
@@ -105,3 +107,15 @@ def test_pending_after_failure(spark):
     assert per_contact == {(11, True), (12, False)}
     whole = {r.queue_id for r in queue.pending_after_failure(receipts, whole_batch=True).collect()}
     assert whole == {11, 12, 13, 14}
+
+
+@pytest.mark.parametrize("parts", [1, 4])
+def test_stream_replay_equals_the_whole_queue(spark, scale_dir, tmp_path, parts):
+    whole = read_table(spark, scale_dir, "sync_queue")
+    cuts = whole.approxQuantile("queue_id", [i / parts for i in range(parts + 1)], 0.0)
+    source = str(tmp_path / "queue")
+    for low, high in zip([-1, *cuts[1:-1]], [*cuts[1:-1], 2**62]):
+        whole.where(f"queue_id > {low} AND queue_id <= {high}").coalesce(1).write.mode("append").parquet(source)
+        found = replay.run_replay(spark, source, str(tmp_path / "sink"), str(tmp_path / "checkpoint"))
+    rows = lambda df: sorted(map(tuple, df.select("queue_id", "contact_id", "action").collect()))
+    assert rows(replay.decided(found)) == rows(queue.replay_actions(whole))
