@@ -2,8 +2,9 @@
 
 Each page is read into its blocks of text, and every block-level element gets a hash of its
 subtree.  Spark counts, per host, on how many different pages a subtree stands; what recurs
-on most of a host's pages is its template and goes.  Elements whose tag, role or class says
-what they are (navigation, footers, forms, adverts, comments, ...) go without counting.
+on most pages of a host, or of one section of it, is its template and goes.  Elements whose tag, role or class says
+what they are (navigation, footers, forms, adverts, comments, ...) go without counting.  A name
+alone does not condemn an element that holds the page's heading or its article.
 """
 
 from __future__ import annotations
@@ -34,8 +35,8 @@ INLINE = set(
     "strong sub sup time tt u var wbr".split()
 )
 #: Elements that are never part of an article.
-DROPPED = set("nav footer aside form button select option menu dialog template noscript object svg canvas audio video head".split())
-DROPPED_ROLES = set("navigation banner contentinfo complementary search dialog alertdialog alert form menu menubar toolbar".split())
+DROPPED = set("nav footer aside button select option menu dialog template noscript object svg canvas audio video head".split())
+DROPPED_ROLES = set("navigation banner contentinfo complementary search dialog alertdialog alert menu menubar toolbar".split())
 #: Words in a class or id that name page furniture.
 DROPPED_NAMES = set(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo banner cookie cookies consent gdpr notice popup modal "
@@ -47,31 +48,53 @@ CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"},
 
 
 class _Element:
-    __slots__ = ("dropped", "hash", "main", "number", "tag")
+    __slots__ = ("dropped", "hash", "main", "named", "number", "tag")
 
-    def __init__(self, tag: str, number: int, dropped: bool, main: bool):
-        self.tag, self.number, self.dropped, self.main = tag, number, dropped, main
+    def __init__(self, tag: str, number: int, dropped: bool, main: bool, named: bool = False):
+        self.tag, self.number, self.dropped, self.main, self.named = tag, number, dropped, main, named
         self.hash = hashlib.blake2b(tag.encode(), digest_size=8)
 
 
-def _is_furniture(tag: str, attributes: str, in_main: bool) -> bool:
+def _furniture(tag: str, attributes: str, in_main: bool) -> str | None:
+    """'sure' if the element cannot hold the article, 'named' if only its name or a form around it says so."""
     if tag in DROPPED or tag == "header" and not in_main:
-        return True
+        return "sure"
+    found = "named" if tag == "form" else None
     if not attributes.strip() or tag in ("html", "body", "main", "h1"):
-        return False
+        return found
     for name, value in _attribute.findall(attributes):
         name, value = name.lower(), html.unescape(value.strip("\"'")).lower()
         if name == "hidden" or name == "aria-hidden" and value == "true":
-            return True
+            return "sure"
         if name == "role" and value.strip() in DROPPED_ROLES:
-            return True
+            return "sure"
         if name == "style" and "display:none" in value.replace(" ", ""):
-            return True
+            return "sure"
         if name in ("class", "id"):
             words = set(_parts.split(value))
             if words & DROPPED_NAMES or not in_main and "header" in words:
-                return True
-    return False
+                found = "named"
+    return found
+
+
+def _condemned(named: set[int], blocks: list[tuple[str, list[int], bool]], holders: list[tuple[str, list[int]]]) -> set[int]:
+    """The elements of ``named`` that go.
+
+    One stays if it holds a first heading or ``main``, or most of the page's text together with an
+    article, or most of it where no heading or article stands outside.
+    """
+    inside = dict.fromkeys(named, 0)
+    for text, around, _ in blocks:
+        for n in named.intersection(around):
+            inside[n] += len(text)
+    every = sum(len(text) for text, _, _ in blocks)
+    out = set()
+    for n in named:
+        held = {tag for tag, around in holders if n in around}
+        outside = any(n not in around for _, around in holders)
+        if not held & {"h1", "main"} and not (2 * inside[n] > every and (held or not outside)):
+            out.add(n)
+    return out
 
 
 def read_page(source: str | None) -> tuple[bool, list[tuple[str, list[int]]]]:
@@ -85,6 +108,8 @@ def read_page(source: str | None) -> tuple[bool, list[tuple[str, list[int]]]]:
     hashes: list[int] = [0]
     blocks: list[tuple[str, list[int], bool]] = []
     pending: list[str] = []
+    named: set[int] = set()
+    holders: list[tuple[str, list[int]]] = []
 
     def flush() -> None:
         text = " ".join(html.unescape("".join(pending)).split())
@@ -129,7 +154,8 @@ def read_page(source: str | None) -> tuple[bool, list[tuple[str, list[int]]]]:
             continue
         top = stack[-1]
         main = top.main or tag in ("article", "main") or bool(re.search(r"\brole\s*=\s*[\"']?main\b", m[3] or m[6] or ""))
-        dropped = top.dropped or _is_furniture(tag, m[3] or m[6] or "", main)
+        kind = _furniture(tag, m[3] or m[6] or "", main)
+        dropped = top.dropped or kind == "sure" or kind == "named" and tag in INLINE
         if tag in INLINE:
             if not (m[3] or m[6] or "").endswith("/"):
                 stack.append(_Element(tag, 0, dropped, top.main))
@@ -146,14 +172,21 @@ def read_page(source: str | None) -> tuple[bool, list[tuple[str, list[int]]]]:
                 break
         top = stack[-1]
         hashes.append(0)
-        stack.append(_Element(tag, len(hashes) - 1, top.dropped or dropped, main))
+        stack.append(_Element(tag, len(hashes) - 1, top.dropped or dropped, main, kind == "named"))
+        if kind == "named" and not stack[-1].dropped:
+            named.add(len(hashes) - 1)
+        elif tag in ("article", "main", "h1") and not stack[-1].dropped:
+            holders.append((tag, [e.number for e in stack if e.named]))
     close(1)
+    if named:
+        gone = _condemned(named, blocks, holders)
+        blocks = [b for b in blocks if gone.isdisjoint(b[1])]
     marked = any(main for _, _, main in blocks)
     return marked, [(text, [hashes[n] for n in around]) for text, around, main in blocks if main or not marked]
 
 
 def parsed_pages(pages: DataFrame) -> DataFrame:
-    """(row, page_id, url, host, marked, blocks) per page; ``row`` names the page row."""
+    """(row, page_id, url, sites, marked, blocks) per page; ``sites`` are its host and the section of it; ``row`` names the page row."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -166,21 +199,23 @@ def parsed_pages(pages: DataFrame) -> DataFrame:
                 yield out
 
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
-    rows = pages.select(F.xxhash64("page_id", "url", "html").alias("row"), "page_id", "url", host.alias("host"), "html")
+    section = F.concat(host, F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*(/[^/?#]+/)", 1))
+    rows = pages.select(F.xxhash64("page_id", "url", "html").alias("row"), "page_id", "url", F.array_distinct(F.array(host, section)).alias("sites"), "html")
     return rows.mapInPandas(
         run,
-        "row BIGINT, page_id BIGINT, url STRING, host STRING, marked BOOLEAN, blocks ARRAY<STRUCT<text: STRING, around: ARRAY<BIGINT>>>",
+        "row BIGINT, page_id BIGINT, url STRING, sites ARRAY<STRING>, marked BOOLEAN, blocks ARRAY<STRUCT<text: STRING, around: ARRAY<BIGINT>>>",
     )
 
 
 def templates(parsed: DataFrame, least_pages: int, share: float, marked_share: float) -> DataFrame:
     """(row, gone): for pages that hold template subtrees of their host, the hashes of these.
 
+    Each section of a host counts as a host too, so that a layout of few pages is found.
     Pages of a host with the same text count once, so copies of an article are no template.
     """
     text = F.xxhash64(F.transform("blocks", lambda b: b["text"]))
     found = parsed.select(
-        "row", "host", "marked", text.alias("page"), F.array_distinct(F.flatten(F.transform("blocks", lambda b: b["around"]))).alias("trees")
+        "row", F.explode("sites").alias("host"), "marked", text.alias("page"), F.array_distinct(F.flatten(F.transform("blocks", lambda b: b["around"]))).alias("trees")
     )
     totals = found.groupBy("host", "marked", "page").agg(F.lit(1).alias("one")).groupBy("host", "marked").agg(F.sum("one").alias("pages"))
     posts = found.select("row", "host", "marked", "page", F.explode("trees").alias("tree"))
@@ -194,7 +229,7 @@ def main_text(pages: DataFrame, least_pages: int = 5, share: float = 0.5, marked
     """(page_id, url, text, n_chars) per row of ``pages`` (page_id, url, html).
 
     A subtree is a template if it stands on at least ``least_pages`` different pages of its
-    host and on ``share`` of them; inside a marked article it takes ``marked_share``, since
+    host, or of a section of it, and on ``share`` of them; inside a marked article it takes ``marked_share``, since
     articles may quote each other.  NULL or empty html gives an empty text.
     """
     parsed = land(parsed_pages(pages), "parsed-pages")

@@ -27,6 +27,12 @@ def text_of(source):
         ("<p title='a > b'>x</p><p hidden>y</p><p aria-hidden='true'>z</p>", "x"),
         ("<div>" * 3000 + "deep", "deep"),
         ("a < b <article", "a < b"),
+        ("<div class='has-sidebar'><article><p>a b</p></article><div class='sidebar'>x</div></div>", "a b"),
+        ("<div id='page' class='no-comments'><p>a b c</p></div><div class='share'>x</div>", "a b c"),
+        ("<form action='/'><div><h1>T</h1><p>a</p></div><form class='search'>x</form></form>", "T a"),
+        ("<article class='post related-topic'><p>a b c</p></article><div class='related'><p>x</p></div>", "a b c"),
+        ("<article><p>a</p></article><div class='comments'><article class='comment'>long reply</article></div>", "a"),
+        ("<div class='banner'><h1>T</h1></div><p>a</p><div class='related'><article>x</article></div>", "T a"),
     ],
 )
 def test_page_text(source, want):
@@ -48,6 +54,14 @@ def test_subtrees_on_most_pages_of_a_host_go(spark):
     assert html_text.main_text(spark.createDataFrame([], PAGES_DDL)).count() == 0
 
 
+def test_a_layout_of_few_pages_has_its_own_template(spark):
+    """Subtrees are counted against plain counts per host and per section."""
+    rows = [(i, f"http://a.example/news/{i}", f"<p>Story {i}</p>") for i in range(40)]
+    rows += [(100 + i, f"http://a.example/shop/{i}", f"<p>Thing {i}</p><ul><li>Ships today</ul>{'<p>Rare</p>' * (i < 3)}") for i in range(8)]
+    found = {r.page_id: r.text for r in html_text.main_text(spark.createDataFrame(rows, PAGES_DDL)).collect()}
+    assert found == {i: f"Story {i}" for i in range(40)} | {100 + i: f"Thing {i}{' Rare' * (i < 3)}" for i in range(8)}
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     """Made-up documents: plain, abusive (an invented insult) and junk, a part of them labelled."""
