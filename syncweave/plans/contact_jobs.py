@@ -175,7 +175,8 @@ def validate_sources_job(spark: SparkSession, location: str) -> DataFrame:
     """Counts of rows that break keys or references.
 
     Offending rows go to a quarantine folder per source, and the clean rows are written as a
-    store location of their own, which capture then reads instead of the raw tables.
+    store location of their own.  Capture reads that instead of the raw tables, and its queue
+    rows are written beside it.
     """
     sources = _sources(spark, location)
     clean, rejected = reports.clean_sources(sources)
@@ -184,6 +185,7 @@ def validate_sources_job(spark: SparkSession, location: str) -> DataFrame:
         bad.write.mode("errorifexists").parquet(f"{root}/quarantine/{name}")
     for name in ("contacts", "change_log", "emails", "phones", "group_members", "sync_state"):
         getattr(clean, name).write.mode("errorifexists").parquet(f"{root}/clean/{name}.parquet")
+    capture.capture_all(read_sources(spark, f"{root}/clean"), WATERMARK, AS_OF).write.parquet(f"{root}/captured")
     return reports.validate_sources(sources)
 
 
@@ -310,12 +312,16 @@ WHERE q.queue_id NOT IN (SELECT queue_id FROM done)
 
 
 def recover_interrupted_run_job(spark: SparkSession, location: str) -> DataFrame:
-    """The queue after a stop, written as the next queue version; recovered receipts fold into state."""
+    """The queue after a stop, written as the next queue version.
+
+    Receipts of rows that were still queued, from whatever run, fold into the next sync state.
+    """
     q = read_table(spark, location, "sync_queue")
     receipts = read_table(spark, location, "sync_receipts")
     store = SyncStore(spark, scratch_path(spark, "recover"))
     remaining = store.write(queue.recover_interrupted_run(q, receipts), "queue", 1)
-    store.write(state.fold_receipts(read_table(spark, location, "sync_state"), receipts), "sync_state", 1)
+    recovered = receipts.join(q.select("queue_id"), "queue_id", "left_semi").withColumn("run_id", F.lit(0).cast("long"))
+    store.write(state.fold_receipts(read_table(spark, location, "sync_state"), recovered, 0), "sync_state", 1)
     return remaining
 
 

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from syncweave.operators import feed_tables, history, matching
+from syncweave.operators import feed_tables, history, mailing, matching
 from syncweave.plans import schedule
 from syncweave.plans.store import SyncStore
 from syncweave.session import land, scratch_path
@@ -71,3 +71,14 @@ FROM waits GROUP BY ALL
 def sync_schedule_job(spark: SparkSession, location: str) -> DataFrame:
     """A run at the start of every year, each going on from the state that the one before left."""
     return schedule.run_schedule(spark, read_sources(spark, location), scratch_path(spark, "schedule"), RUN_TIMES)
+
+
+def sync_mailing_lists_job(spark: SparkSession, location: str) -> DataFrame:
+    """The changes that make each mailing list hold its group's members; writes the next recipients."""
+    contacts, emails, members = (read_table(spark, location, t) for t in ("contacts", "emails", "group_members"))
+    recipients = feed_tables.directory_accounts(read_table(spark, location, "feed_pages"))[2]
+    recipients = land(recipients.where("list_name IS NOT NULL"), "recipients")
+    lists = mailing.lists_of_groups(recipients, members)
+    changes = land(mailing.list_changes(contacts, emails, members, recipients, lists), "list-changes")
+    SyncStore(spark, scratch_path(spark, "lists")).write(mailing.next_recipients(recipients, changes), "recipients", 1)
+    return changes

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from syncweave.functions.urls import url_parts, url_verdict
 from syncweave.operators import calendar, files, media, sheets
+from syncweave.plans import landed_jobs
 from syncweave.sources.tables import read_table, schema_of
 
 UTC = dt.timezone.utc
@@ -234,3 +235,19 @@ def test_thousands_of_windows_equal_plain_overlaps(spark, scale_dir):
         assert busy() == here
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_entries_near_a_point(spark, scale_dir):
+    """Distances on a sphere, worked out one by one."""
+    import math
+
+    entries = media.flatten_media(read_table(spark, scale_dir, "media_entries"))
+    want = {}
+    for r in entries.where("lat IS NOT NULL AND lon IS NOT NULL").select("entry_id", "lat", "lon").collect():
+        a, b, c, d = map(math.radians, (48.0, 10.0, r.lat, r.lon))
+        h = math.sin((c - a) / 2) ** 2 + math.cos(a) * math.cos(c) * math.sin((d - b) / 2) ** 2
+        km = 2 * 6371.0 * math.asin(math.sqrt(min(1.0, max(0.0, h))))
+        if -90 <= r.lat <= 90 and km <= 2500:
+            want[r.entry_id] = km
+    found = {r.entry_id: r.distance_km for r in landed_jobs.filter_near_job(spark, scale_dir).collect()}
+    assert found.keys() == want.keys() and all(abs(found[i] - want[i]) < 1e-6 for i in want)

@@ -7,7 +7,7 @@ from collections import defaultdict
 import pytest
 
 from compare import diff
-from syncweave.operators import capture, feed_tables
+from syncweave.operators import capture, feed_tables, mailing
 from syncweave.operators.entries import directory_fields
 from syncweave.plans import directory_jobs as dj
 from syncweave.plans import schedule
@@ -193,3 +193,31 @@ def test_duplicate_people_equal_a_plain_search(spark, scale_dir):
         sizes[g] += 1
     found = dj.duplicate_people_job(spark, scale_dir).collect()
     assert {tuple(r) for r in found} == {(i, g, sizes[g]) for i, g in group.items() if sizes[g] > 1}
+
+
+def test_mailing_lists_equal_plain_sets(spark, scale_dir):
+    address = lambda e: (e or "").strip().lower()
+    recipients = feed_tables.directory_accounts(read_table(spark, scale_dir, "feed_pages"))[2].where("list_name IS NOT NULL")
+    now = defaultdict(set)
+    for r in recipients.collect():
+        now[r.domain, r.list_name] |= {address(r.recipient)} - {""}
+    people = {r.contact_id for r in rows(spark, scale_dir, "contacts") if r.contact_type == "Individual" and not r.is_deleted}
+    primary = {}
+    for r in sorted(rows(spark, scale_dir, "emails"), key=lambda r: r.email_id):
+        if r.is_primary:
+            primary.setdefault(r.contact_id, address(r.email))
+    wanted = defaultdict(set)
+    for r in rows(spark, scale_dir, "group_members"):
+        wanted[r.group_id] |= {primary.get(r.contact_id, "")} - {""} if r.contact_id in people else set()
+    lists = dict(enumerate(sorted(now), 1))
+    want = set()
+    for group, found in wanted.items():
+        name = lists.get(group, ("example.org", f"group-{group}"))
+        want |= {(group, *name, a, "add") for a in found - now[name]} | {(group, *name, a, "remove") for a in now[name] - found}
+    found = dj.sync_mailing_lists_job(spark, scale_dir)
+    assert sorted(map(tuple, found.collect())) == sorted(want)
+
+    following = mailing.next_recipients(recipients, found)
+    tables = [read_table(spark, scale_dir, t) for t in ("contacts", "emails", "group_members")]
+    again = mailing.list_changes(*tables, following, mailing.lists_of_groups(recipients, tables[2]))
+    assert again.count() == 0
