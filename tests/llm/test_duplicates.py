@@ -238,5 +238,8 @@ def test_short_and_unspaced_lines(documents):
         (2, f"read MORE!\n\n---\nPage 13\n{changed}\n{thai}。"),
         (3, "read less\nPage 12\n完全不同的一句话没有相同之处"),
     ]
-    found = {r.doc_id: r.text for r in lines.remove_similar_lines(documents(rows)).collect()}
+    extra = {c: F.lit(c) for c in ("row", "Gone", "line", "at", "words", "__row", "__gone")}
+    cleaned = lines.remove_similar_lines(documents(rows).withColumns(extra)).collect()
+    assert all(r[c] == c for r in cleaned for c in extra)
+    found = {r.doc_id: r.text for r in cleaned}
     assert found == {1: rows[0][1], 2: "\n---\nPage 13", 3: "read less\n完全不同的一句话没有相同之处"}
