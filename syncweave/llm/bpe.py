@@ -20,6 +20,7 @@ import pandas as pd
 import regex
 from pyspark.sql import DataFrame
 
+from syncweave.llm.columns import map_rows
 from syncweave.llm.memory import Memory
 
 #: Runs between white space that a task remembers in each of two generations.
@@ -221,7 +222,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, texts: bool = False)
                 part = batch.iloc[at : at + 256]
                 coded = table.encode([t if isinstance(t, str) else "" for t in part["text"]])
                 out = {
-                    "doc_id": part["doc_id"].astype("Int64").to_numpy(),
+                    "doc_id": part["doc_id"].to_numpy(),
                     "n_tokens": [ids.count(" ") + 1 if ids else 0 for ids, _ in coded],
                     "ids_sha256": [hashlib.sha256(ids.encode()).hexdigest() for ids, _ in coded],
                     "decoded_sha256": [hashlib.sha256(names.encode()).hexdigest() for _, names in coded],
@@ -232,4 +233,4 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, texts: bool = False)
                 yield pd.DataFrame(out)
 
     schema = "doc_id BIGINT, n_tokens BIGINT, ids_sha256 STRING, decoded_sha256 STRING"
-    return docs.select("doc_id", "text").mapInPandas(run, schema + (", ids ARRAY<INT>, decoded STRING" if texts else ""))
+    return map_rows(docs.select("doc_id", "text"), run, schema + (", ids ARRAY<INT>, decoded STRING" if texts else ""))

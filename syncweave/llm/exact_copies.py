@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 
 from syncweave.session import land
 
-#: The directory never has more than 2**MAX_DEPTH cells, whatever the input.
-MAX_DEPTH = 16
 INDEX_DDL = "bucket INT, key BIGINT, link INT, digest STRING, keep_id BIGINT, group_size BIGINT"
 
 
@@ -30,7 +28,7 @@ def normalised(docs: DataFrame) -> DataFrame:
     )
 
 
-def directory(cells: dict[int, int], capacity: int, max_depth: int = MAX_DEPTH) -> list[int]:
+def directory(cells: dict[int, int], capacity: int, max_depth: int) -> list[int]:
     """The bucket of each of the 2**max_depth finest cells, from entries per cell.
 
     A bucket is the span of cells that share its prefix.  Splitting ends when every bucket is
@@ -54,10 +52,11 @@ def directory(cells: dict[int, int], capacity: int, max_depth: int = MAX_DEPTH)
 def _combine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """One entry per different text of a batch, so that a text stored many times travels seldom."""
     for batch in batches:
+        batch["doc_id"] = batch["doc_id"].astype("string").astype("Int64")
         seen = batch.groupby("body", sort=False, dropna=False)
         first = ~batch["body"].duplicated()
         out = batch[first].copy()
-        out["keep_id"] = seen["doc_id"].min().to_numpy()
+        out["keep_id"] = seen["doc_id"].min().astype("string").array
         out["copies"] = seen.size().to_numpy()
         yield out[["key", "digest", "body", "keep_id", "copies"]]
 
@@ -84,8 +83,8 @@ def _own(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     break
             else:
                 chain.append([bucket, k, digest, body, low, n])
-        yield pd.DataFrame(out, columns=columns).astype({"keep_id": "Int64"})
-    yield pd.DataFrame(done(), columns=columns).astype({"keep_id": "Int64"})
+        yield pd.DataFrame(out, columns=columns, dtype=object).astype({"keep_id": "Int64"})
+    yield pd.DataFrame(done(), columns=columns, dtype=object).astype({"keep_id": "Int64"})
 
 
 def build_index(texts: DataFrame, keys: DataFrame, capacity: int = 50_000) -> DataFrame:
@@ -93,12 +92,16 @@ def build_index(texts: DataFrame, keys: DataFrame, capacity: int = 50_000) -> Da
 
     ``keys`` holds at least the ``key`` column of the same rows.
     """
-    cell = F.shiftrightunsigned("key", 64 - MAX_DEPTH).cast("int")
+    # Cells hold half a bucket on average, and keys spread evenly.
+    depth = max(1, (2 * keys.count() // capacity).bit_length())
+    cell = F.shiftrightunsigned("key", 64 - depth).cast("int")
     counted = keys.groupBy("key").agg(F.lit(1).alias("n")).groupBy(cell.alias("cell")).agg(F.sum("n").alias("n"))
     cells = {r.cell: r.n for r in counted.collect()}
     spark = texts.sparkSession
-    table = spark.createDataFrame(list(enumerate(directory(cells, capacity))), "cell INT, bucket INT")
-    entries = texts.mapInPandas(_combine, "key BIGINT, digest STRING, body STRING, keep_id BIGINT, copies BIGINT")
+    table = spark.createDataFrame(list(enumerate(directory(cells, capacity, depth))), "cell INT, bucket INT")
+    # Ids pass as text: pandas turns whole numbers with a NULL among them into floats, which would round large ids.
+    sent = texts.withColumn("doc_id", F.col("doc_id").cast("string"))
+    entries = sent.mapInPandas(_combine, "key BIGINT, digest STRING, body STRING, keep_id STRING, copies BIGINT")
     placed = entries.withColumn("cell", cell).join(F.broadcast(table), "cell").drop("cell")
     owned = placed.repartition("bucket").sortWithinPartitions("bucket", "key")
     return land(owned.mapInPandas(_own, INDEX_DDL), "text-index")

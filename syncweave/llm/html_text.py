@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from syncweave.llm.columns import map_rows
 from syncweave.session import land
 
 _markup = re.compile(
@@ -201,9 +202,11 @@ def parsed_pages(pages: DataFrame) -> DataFrame:
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
     section = F.concat(host, F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*(/[^/?#]+/)", 1))
     rows = pages.select(F.xxhash64("page_id", "url", "html").alias("row"), "page_id", "url", F.array_distinct(F.array(host, section)).alias("sites"), "html")
-    return rows.mapInPandas(
+    return map_rows(
+        rows,
         run,
         "row BIGINT, page_id BIGINT, url STRING, sites ARRAY<STRING>, marked BOOLEAN, blocks ARRAY<STRUCT<text: STRING, around: ARRAY<BIGINT>>>",
+        key="page_id",
     )
 
 

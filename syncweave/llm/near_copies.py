@@ -21,8 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from syncweave.operators.components import connected_components
+from syncweave.llm.columns import map_rows
 from syncweave.llm.groups import groups_of
-from syncweave.llm.shingles import shingle_set
+from syncweave.llm.shingles import mix, shingle_set
 from syncweave.session import land
 
 COORDINATES = 40
@@ -34,32 +35,32 @@ BLOCK = 2_000_000
 
 _seeds = np.random.default_rng(20).integers(1, 2**63, size=(2, COORDINATES), dtype=np.uint64)
 _MULTIPLY, _ADD = _seeds[0] | np.uint64(1), _seeds[1]
+_COORDINATE = np.arange(1, COORDINATES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
-    """The smallest 32-bit value of each hash function over a non-empty set."""
+    """The smallest value of each hash function over a non-empty set."""
     low = np.full(COORDINATES, np.iinfo(np.uint64).max, dtype=np.uint64)
     for at in range(0, len(shingles), 4096):
         low = np.minimum(low, (shingles[at : at + 4096, None] * _MULTIPLY + _ADD).min(axis=0))
-    return (low >> np.uint64(32)).astype(np.uint32)
+    return low
 
 
 def signatures(docs: DataFrame, width: int) -> DataFrame:
-    """(doc_id, n_shingles, content, tokens): set size, digest of the set, (coordinate, value) pairs."""
+    """(doc_id, n_shingles, content, tokens): set size, digest of the set, a 64-bit hash of each (coordinate, value) pair."""
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        coordinate = np.arange(COORDINATES, dtype=np.int64) << 32
         for batch in batches:
             sizes, digests, tokens = [], [], []
             for text in batch["text"]:
                 s = shingle_set(text, width)
                 sizes.append(len(s))
                 digests.append(hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None)
-                tokens.append(coordinate | signature(s).astype(np.int64) if len(s) else None)
+                tokens.append(mix(signature(s) ^ _COORDINATE).view(np.int64) if len(s) else None)
             yield pd.DataFrame({"doc_id": batch["doc_id"], "n_shingles": sizes, "content": digests, "tokens": tokens})
 
-    return docs.select("doc_id", "text").mapInPandas(
-        sign, "doc_id BIGINT, n_shingles BIGINT, content BINARY, tokens ARRAY<BIGINT>"
+    return map_rows(
+        docs.select("doc_id", "text"), sign, "doc_id BIGINT, n_shingles BIGINT, content BINARY, tokens ARRAY<BIGINT>"
     )
 
 
@@ -149,7 +150,8 @@ def near_copy_groups(
     """
     signed = land(signatures(docs, width), "signatures")
     named = signed.where("content IS NOT NULL AND doc_id IS NOT NULL")
-    heads = named.groupBy("content").agg(F.min("doc_id").alias("head"))
+    # Stored, so that joins on the content read both sides from a shuffle and a text with many copies is split.
+    heads = land(named.groupBy("content").agg(F.min("doc_id").alias("head")), "heads")
     sets = named.join(heads.select(F.col("head").alias("doc_id"), "content"), ["doc_id", "content"]).dropDuplicates(["content"])
     posts = land(prefix_postings(sets, least), "postings")
     first = posts.groupBy("token").agg(F.min("doc_id").alias("first"))

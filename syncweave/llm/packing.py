@@ -21,6 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from syncweave.llm.columns import map_rows
 from syncweave.llm.memory import Memory
 from syncweave.session import land
 
@@ -107,10 +108,9 @@ def pieces(docs: DataFrame, tokenizer_path: str, end_id: int = 0, capacity: int
                 bounds = [0, *range(n - (n - 1) // capacity * capacity, n + 1, capacity)]
                 for i, (a, b) in enumerate(zip(bounds, bounds[1:])):
                     rows.append((doc_id, i, a, b - a, zlib.crc32(ids[4 * a : 4 * b])))
-            out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
-            yield out.astype({"doc_id": "Int64"})
+            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
 
-    return docs.select("doc_id", "text").mapInPandas(cut, PIECES_DDL)
+    return map_rows(docs.select("doc_id", "text"), cut, PIECES_DDL)
 
 
 class LengthSums:
@@ -239,7 +239,7 @@ def pack(cut: DataFrame, capacity: int = 2048) -> DataFrame:
                 out[1, own] = offsets[at]
             yield batch.drop(columns="nth").assign(sequence_id=out[0], offset=out[1])
 
-    return numbered.mapInPandas(look_up, f"{PIECES_DDL}, sequence_id BIGINT, offset BIGINT")
+    return map_rows(numbered, look_up, f"{PIECES_DDL}, sequence_id BIGINT, offset BIGINT")
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int = 0, capacity: int = 2048) -> DataFrame:

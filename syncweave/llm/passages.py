@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from syncweave.llm.columns import free_name
 from syncweave.llm.shingles import mix, words_of
 from syncweave.session import land
 
@@ -96,20 +97,20 @@ def remove_repeated_passages(docs: DataFrame, least: int = LEAST_WORDS, removed:
     ``removed`` names; that name must be free in ``docs``.
     """
     marks = land(repeats(docs, least).groupBy("doc_id").agg(F.collect_set("digest").alias("seen")), "repeats")
-    own = marks.select(F.col("doc_id").alias("__id"), F.col("seen").alias("__seen"))
-    joined = docs.join(own, docs["doc_id"] == own["__id"], "left").drop("__id")
-    marked = joined.withColumn(removed, F.lit(None).cast("array<struct<start:bigint,end:bigint>>"))
-
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            both = [
-                (text, []) if seen is None or not isinstance(text, str) else cut_text(text, np.asarray(seen), least)
-                for text, seen in zip(batch["text"], batch["__seen"])
-            ]
-            batch["text"], batch[removed] = [t for t, _ in both], [r for _, r in both]
-            yield batch.drop(columns="__seen")
-
-    return marked.mapInPandas(cut, marked.drop("__seen").schema)
+    own_id, own_seen, out = [free_name(docs, name, removed) for name in ("own_id", "seen", "cut")]
+    own = marks.select(F.col("doc_id").alias(own_id), F.col("seen").alias(own_seen))
+    joined = docs.join(own, docs["doc_id"] == own[own_id], "left")
+
+    @F.pandas_udf("text STRING, removed ARRAY<STRUCT<start: BIGINT, end: BIGINT>>")
+    def cut(texts: pd.Series, marked: pd.Series) -> pd.DataFrame:
+        both = [
+            (text, []) if seen is None or not isinstance(text, str) else cut_text(text, np.asarray(seen), least)
+            for text, seen in zip(texts, marked)
+        ]
+        return pd.DataFrame(both, columns=["text", "removed"])
+
+    done = joined.withColumn(out, cut("text", own_seen))
+    return done.withColumns({"text": F.col(out)["text"], removed: F.col(out)["removed"]}).drop(own_id, own_seen, out)
 
 
 def cut_text(text: str, seen: np.ndarray, least: int) -> tuple[str, list[dict[str, int]]]:

@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from syncweave.llm.columns import map_rows
 from syncweave.llm.shingles import mix, words_of
 from syncweave.session import land
 
@@ -125,7 +126,7 @@ def scored(docs: DataFrame, ratios: np.ndarray, usual: np.ndarray) -> DataFrame:
             yield batch.drop(columns="text").assign(words=[w for w, _ in found], shapes=[s for _, s in found])
 
     rows = docs.select(F.xxhash64("doc_id", "text").alias("row"), "doc_id", "text")
-    return rows.mapInPandas(run, "row BIGINT, doc_id BIGINT, words DOUBLE, shapes DOUBLE")
+    return map_rows(rows, run, "row BIGINT, doc_id BIGINT, words DOUBLE, shapes DOUBLE")
 
 
 def best_cut(good: np.ndarray, bad: np.ndarray) -> float:
