@@ -8,6 +8,8 @@ present".
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +35,10 @@ DIRECTORY_FIELDS = (
 )
 
 
+#: The query parameter by which the directory service takes the requester.
+REQUESTER_PARAMETER = "xoauth_requestor_id"
+
+
 def effective_scope(scope: str) -> str:
     """A scope that is an address (contains '@') addresses the default directory."""
     return "default" if "@" in scope else scope
@@ -59,8 +65,13 @@ def directory_fields(rows: DataFrame) -> list[Column]:
     ]
 
 
-def route(action: Column, remote_id: Column, base: str, scope: str) -> tuple[Column, Column]:
-    """Method and URL: POST <base>/<scope>/full, PUT .../full/<id>, DELETE .../base/<id>, noop none."""
+def route(
+    action: Column, remote_id: Column, base: str, scope: str, requester: str | None = None
+) -> tuple[Column, Column]:
+    """Method and URL: POST <base>/<scope>/full, PUT .../full/<id>, DELETE .../base/<id>, noop none.
+
+    With ``requester``, the account on whose behalf the directory is changed, each URL names it.
+    """
     root = f"{base.rstrip('/')}/{effective_scope(scope)}"
     method = (
         F.when(action == "create", "POST").when(action == "update", "PUT").when(action == "delete", "DELETE")
@@ -71,6 +82,8 @@ def route(action: Column, remote_id: Column, base: str, scope: str) -> tuple[Col
         .when((action == "update") & has_id, F.concat(F.lit(f"{root}/full/"), remote_id))
         .when((action == "delete") & has_id, F.concat(F.lit(f"{root}/base/"), remote_id))
     )
+    if requester:
+        url = F.concat(url, F.lit(f"?{REQUESTER_PARAMETER}={quote(requester, safe='')}"))
     return method, url
 
 
@@ -79,9 +92,10 @@ def build_entries(
     base: str = DEFAULT_FEED_BASE,
     scope: str = DEFAULT_SCOPE,
     profile_template: str = DEFAULT_PROFILE,
+    requester: str | None = None,
 ) -> DataFrame:
     """Directory fields, profile link, method and URL for queue rows that carry an ``action``."""
-    method, url = route(F.col("action"), F.col("remote_id"), base, scope)
+    method, url = route(F.col("action"), F.col("remote_id"), base, scope, requester)
     return actions.select(
         "queue_id",
         "contact_id",

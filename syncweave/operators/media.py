@@ -165,14 +165,18 @@ def filter_near(entries: DataFrame, lat0: float, lon0: float, radius_km: float)
 
 
 def child_entries(entries: DataFrame, relation: str) -> DataFrame:
-    """Children of kind ``relation`` whose parent is in the table, with the parent's kind and sibling count."""
+    """Children of kind ``relation`` whose parent is in the table, with the parent's kind and sibling count.
+
+    What is known of each parent is stored first.  The children then meet it in one join of two
+    shuffles, where the rows of a parent with very many children are split over tasks.
+    """
     children = entries.filter(F.col("kind") == relation).select(
         "parent_id", F.col("entry_id").alias("child_id"), F.col("published").alias("child_published")
     )
     parents = entries.select(F.col("entry_id").alias("parent_id"), F.col("kind").alias("parent_kind"))
-    linked = children.join(parents, "parent_id")
     siblings = children.groupBy("parent_id").agg(F.count(F.lit(1)).alias("n_siblings"))
-    return linked.join(siblings, "parent_id").select(
+    known = land(siblings.join(parents, "parent_id"), "parents")
+    return children.join(known, "parent_id").select(
         "parent_id", "parent_kind", "child_id", "child_published", "n_siblings"
     )
 

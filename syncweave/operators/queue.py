@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from syncweave.functions.presence import is_present
 from syncweave.operators.capture import QUEUE_COLUMNS, action_for
 from syncweave.operators.sequence import DEFAULT_RANGE_BITS, with_previous
+from syncweave.session import land
 
 QUEUE_ALL_COLUMNS = ("queue_id", *QUEUE_COLUMNS)
 DEFAULT_BATCH_SIZE = 50
@@ -94,9 +95,10 @@ def assign_queue_ids(queue: DataFrame, captured: DataFrame) -> tuple[DataFrame,
     """Gives captured rows (one per contact) ids above every existing queue id, rising with contact id.
 
     ``id = max(existing) + 1 + (contact_id - min(captured contact_id))``: a few scalars reach
-    the driver, and no global ``row_number`` funnels the rows through one task.  Also returns
-    how many rows were captured.
+    the driver, and no global ``row_number`` funnels the rows through one task.  The rows are
+    stored first, so the capture runs once.  Also returns how many rows were captured.
     """
+    captured = land(captured, "captured")
     top = queue.agg(F.max("queue_id")).first()[0]
     low, high, n = captured.agg(F.min("contact_id"), F.max("contact_id"), F.count(F.lit(1))).first()
     if not n:

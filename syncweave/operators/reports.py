@@ -92,18 +92,25 @@ def audit_widths(queue: DataFrame, widths: dict[str, int] = QUEUE_WIDTHS) -> Dat
 
 
 def stale_sync_state(state: DataFrame, change_log: DataFrame, entity_table: str = CONTACT_TAG) -> DataFrame:
-    """Synced contacts with logged changes after their last sync (all changes when never synced)."""
+    """Synced contacts with logged changes after their last sync (all changes when never synced).
+
+    The log is first counted by contact and day, which settles every day but that of the last
+    sync.  Only changes on that day are compared one by one.
+    """
     synced = state.filter(is_present("remote_id")).select("contact_id", "remote_id", "last_synced")
     log = change_log.filter(F.col("entity_table") == entity_table).select(
         F.col("entity_id").alias("contact_id"), "modified_date"
     )
-    # Pre-aggregate the log per contact is not possible (the cut depends on last_synced), so
-    # join the much smaller state side; AQE broadcasts it when it is small enough.
-    joined = log.join(synced, "contact_id").filter(
-        F.col("last_synced").isNull() | (F.col("modified_date") > F.col("last_synced"))
+    log, last_day = log.withColumn("day", F.to_date("modified_date")), F.to_date("last_synced")
+    days = log.groupBy("contact_id", "day").agg(F.max("modified_date").alias("last"), F.count(F.lit(1)).alias("n"))
+    whole = days.join(synced, "contact_id").filter(F.col("last_synced").isNull() | (F.col("day") > last_day))
+    partly = log.join(synced.withColumn("day", last_day), ["contact_id", "day"]).filter(
+        F.col("modified_date") > F.col("last_synced")
     )
-    return joined.groupBy("contact_id", "remote_id", "last_synced").agg(
-        F.max("modified_date").alias("last_change"), F.count(F.lit(1)).alias("changes")
+    columns = ["contact_id", "remote_id", "last_synced", "last", "n"]
+    single = partly.withColumnRenamed("modified_date", "last").withColumn("n", F.lit(1).cast("long"))
+    return whole.select(*columns).union(single.select(*columns)).groupBy("contact_id", "remote_id", "last_synced").agg(
+        F.max("last").alias("last_change"), F.sum("n").alias("changes")
     )
 
 

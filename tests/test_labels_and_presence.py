@@ -74,6 +74,11 @@ def test_build_entries_routes_and_fields(spark):
     assert out[4].method == "PUT" and out[4].url is None
     assert out[5].method is None and out[5].url is None
     assert out[5].profile_url.endswith("cid=14")
+    named = entries.build_entries(_queue_rows(spark, rows), "https://h/m8", "default", requester="a+b@x.org").collect()
+    asked = {r.queue_id: r.url for r in named}
+    assert asked[1] == "https://h/m8/default/full?xoauth_requestor_id=a%2Bb%40x.org"
+    assert asked[3] == "https://h/m8/default/base/abc?xoauth_requestor_id=a%2Bb%40x.org"
+    assert asked[4] is None and asked[5] is None
 
 
 def test_render_entries_escapes_once_and_orders(spark):
