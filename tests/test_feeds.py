@@ -4,11 +4,14 @@ import os
 import xml.etree.ElementTree as ET
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from syncweave.functions.times import parse_feed_time
 from syncweave.operators import feed_tables
+from syncweave.sources import feeds
 from syncweave.sources.tables import read_table, schema_of
 
 A = "{http://www.w3.org/2005/Atom}"
@@ -199,3 +202,13 @@ def test_write_feed_round_trip(spark, scale_dir):
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     assert os.path.isdir(folder.removeprefix("file:"))
+
+
+def test_pages_are_parsed_a_few_at_a_time():
+    # Made-up pages of a fifth of the held size each, all in one batch.
+    pages = [f"<feed xmlns='{feeds.ATOM}'><title>{i}{'x' * (feeds.HELD_CHARS // 5)}</title></feed>" for i in range(20)]
+    pieces = list(feeds.in_pieces(iter([pa.array([*pages, None])]), feeds.shred_document, to_arrow_type(feeds.SHREDDED)))
+    assert max(map(len, pieces)) <= 5
+    found = [row for piece in pieces for row in piece.to_pylist()]
+    assert [row["status"] for row in found] == ["ok"] * 20 + ["malformed"]
+    assert [int(row["feed"][1]["text"].rstrip("x")) for row in found[:20]] == list(range(20))
