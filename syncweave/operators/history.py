@@ -71,8 +71,9 @@ def delivery_delay(
 def _next_delivery(rows: DataFrame) -> DataFrame:
     """Adds ``next``: the earliest ``done`` of the contact at or after ``at``."""
     staged = rows.withColumn("month", _month("at"))
-    inside = Window.partitionBy("contact_id", "month").orderBy("at").rowsBetween(0, Window.unboundedFollowing)
-    later = Window.partitionBy("contact_id").orderBy("month").rowsBetween(1, Window.unboundedFollowing)
+    # Latest first: a frame that grows row by row is kept up to date, one that shrinks is summed anew for every row.
+    inside = Window.partitionBy("contact_id", "month").orderBy(F.desc("at")).rowsBetween(Window.unboundedPreceding, 0)
+    later = Window.partitionBy("contact_id").orderBy(F.desc("month")).rowsBetween(Window.unboundedPreceding, -1)
     months = staged.groupBy("contact_id", "month").agg(F.min("done").alias("first"))
     months = months.select("contact_id", "month", F.min("first").over(later).alias("later"))
     own = staged.withColumn("own", F.min("done").over(inside)).join(months, ["contact_id", "month"])

@@ -2,12 +2,14 @@
 
 import datetime as dt
 import os
+import time
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import diff
-from syncweave.operators import capture, feed_tables, mailing
+from syncweave.operators import capture, feed_tables, history, mailing
 from syncweave.operators.entries import directory_fields
 from syncweave.plans import directory_jobs as dj
 from syncweave.plans import schedule
@@ -221,3 +223,17 @@ def test_mailing_lists_equal_plain_sets(spark, scale_dir):
     tables = [read_table(spark, scale_dir, t) for t in ("contacts", "emails", "group_members")]
     again = mailing.list_changes(*tables, following, mailing.lists_of_groups(recipients, tables[2]))
     assert again.count() == 0
+
+
+def test_delivery_delay_of_one_contact_with_very_many_changes(spark):
+    """Looking ahead from every change to all later ones would take minutes here."""
+    n = 400_000
+    at = F.timestamp_seconds(F.lit(1_704_067_200) + F.col("id")).cast("timestamp_ntz")  # from 2024-01-01
+    log = spark.range(n).select(F.col("id").alias("log_id"), F.lit("crm_contact").alias("entity_table"), F.lit(1).cast("long").alias("entity_id"), at.alias("modified_date"))
+    contacts = spark.createDataFrame([(1, "Individual", False)], "contact_id BIGINT, contact_type STRING, is_deleted BOOLEAN")
+    done = spark.range(n, n + 1).select(F.lit(1).cast("long").alias("contact_id"), F.lit(True).alias("ok"), at.alias("done_at"))
+    started = time.monotonic()
+    found = history.delivery_delay(log, contacts, done).orderBy("day").collect()
+    assert time.monotonic() - started < 60
+    assert sum(r.changes for r in found) == sum(r.delivered for r in found) == n
+    assert found[0].longest_seconds == n and found[-1].longest_seconds == n - 86_400 * (len(found) - 1)
