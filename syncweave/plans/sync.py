@@ -12,7 +12,7 @@ import datetime as dt
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,6 +21,7 @@ from syncweave.operators import capture, directory, entries, queue, state
 from syncweave.operators.sequence import with_last_before
 from syncweave.operators.reports import summary_message
 from syncweave.plans.store import SyncStore, advance_watermark
+from syncweave.session import land
 from syncweave.sources.tables import Sources, schema_of
 
 RUN_SUMMARY_DDL = (
@@ -31,6 +32,8 @@ DIRECTORY_DDL = (
     "contact_id BIGINT, remote_id STRING, given_name STRING, family_name STRING, organization_name STRING, "
     "job_title STRING, email STRING, email_label STRING, phone_text STRING, phone_label STRING"
 )
+#: Queue rows that a drain delivers between two writes of the whole tables.
+ROWS_AT_ONCE = 5_000_000
 
 
 @dataclass
@@ -64,10 +67,10 @@ def _read(store: SyncStore, table: str, version: int, ddl: str | StructType) ->
     return store.read(table, version, schema)
 
 
-def batch_receipts(batch: DataFrame, run_id: int, done_at: dt.datetime, current_dir: DataFrame) -> DataFrame:
+def batch_receipts(batch: DataFrame, run_id: int | Column, done_at: dt.datetime, current_dir: DataFrame) -> DataFrame:
     """Receipts of a batch applied to a table target, where every write succeeds.
 
-    A create issues a new id; later rows of the contact in the batch use it; a delete clears it.
+    ``run_id`` may be a column, for rows of several batches in a row.  A create issues a new id; later rows of the contact in the batch use it; a delete clears it.
     Without either, the id is the contact's entry's own, or else the one on the queue row.
     """
     own = current_dir.filter(is_present("remote_id")).select("contact_id", F.col("remote_id").alias("_own"))
@@ -86,7 +89,7 @@ def batch_receipts(batch: DataFrame, run_id: int, done_at: dt.datetime, current_
     )
     remote = F.when(F.col("action") == "create", new_id).otherwise(carried)
     return staged.select(
-        F.lit(run_id).cast("bigint").alias("run_id"),
+        (run_id if isinstance(run_id, Column) else F.lit(run_id)).cast("bigint").alias("run_id"),
         "queue_id",
         "contact_id",
         "action",
@@ -97,18 +100,22 @@ def batch_receipts(batch: DataFrame, run_id: int, done_at: dt.datetime, current_
     )
 
 
-def apply_batch(current_dir: DataFrame, batch: DataFrame, receipts: DataFrame) -> DataFrame:
-    """Next directory after a batch: per contact its last row that is not a noop decides, with the
-    id its receipt holds (a noop changes nothing, so it never decides)."""
+def last_changes(batch: DataFrame, receipts: DataFrame, *keys: str) -> DataFrame:
+    """(keys, action, _rid, directory fields) of each key's last row that is not a noop, with the id its
+    receipt holds (a noop changes nothing, so it never decides)."""
     last = (
         batch.filter(F.col("action") != "noop")
         .join(receipts.select("queue_id", F.col("remote_id").alias("_rid")), "queue_id")
-        .groupBy("contact_id")
-        .agg(F.max_by(F.struct(*[c for c in batch.columns if c != "contact_id"], "_rid"), "queue_id").alias("_l"))
-        .select("contact_id", "_l.*")
+        .groupBy(*keys)
+        .agg(F.max_by(F.struct(*[c for c in batch.columns if c not in keys], "_rid"), "queue_id").alias("_l"))
+        .select(*keys, "_l.*")
     )
-    fields = last.select("contact_id", "action", "_rid", *entries.directory_fields(last))
-    fields = fields.select(
+    return last.select(*keys, "action", "_rid", *entries.directory_fields(last))
+
+
+def apply_batch(current_dir: DataFrame, batch: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Next directory after a batch: per contact its last change decides."""
+    fields = last_changes(batch, receipts, "contact_id").select(
         "contact_id", "action", "_rid", *[F.col(c).alias(f"_new_{c}") for c in entries.DIRECTORY_FIELDS]
     )
     joined = current_dir.join(fields, "contact_id", "full_outer")
@@ -230,19 +237,72 @@ def present_directory(store: SyncStore) -> DataFrame:
     return _read(store, "directory", ver.directory, DIRECTORY_DDL)
 
 
-def drain(spark: SparkSession, store: SyncStore, batch_size: int | None = queue.DEFAULT_BATCH_SIZE) -> DataFrame:
+def numbered_batches(q: DataFrame, batch_size: int, first_run: int, most_rows: int) -> DataFrame:
+    """The first rows of the queue, whole batches of at most ``most_rows`` together, each with the ``run_id`` of its batch.
+
+    Rows are counted by ranges of queue ids, so no task sees the whole queue.
+    """
+    parts = land(q.repartitionByRange("queue_id").withColumn("_part", F.spark_partition_id()), "queue-ranges")
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = parts.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    before = sizes.select("_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    at = F.row_number().over(Window.partitionBy("_part").orderBy("queue_id")) - 1
+    placed = parts.withColumn("_own", at).join(F.broadcast(before), "_part").withColumn("_at", F.col("_own") + F.col("_before"))
+    run_id = F.floor(F.col("_at") / F.lit(batch_size)).cast("bigint") + F.lit(first_run)
+    whole = max(1, most_rows // batch_size) * batch_size
+    return placed.where(F.col("_at") < whole).select(*q.columns, run_id.alias("run_id"))
+
+
+def net_receipts(receipts: DataFrame, run_id: int) -> DataFrame:
+    """One receipt per contact for what several batches did to it: create, update or delete."""
+    at = lambda action: F.max(F.when(F.col("action") == action, F.col("queue_id")))
+    last = receipts.where("action != 'noop'").groupBy("contact_id").agg(
+        F.max_by(F.struct("queue_id", "action", "remote_id", "done_at"), "queue_id").alias("_l"),
+        (at("create") > F.coalesce(at("delete"), F.lit(-(2**63)))).alias("_made"),
+    )
+    action = F.when((F.col("_l.action") == "update") & F.col("_made"), "create").otherwise(F.col("_l.action"))
+    return last.select(
+        F.lit(run_id).cast("bigint").alias("run_id"), "_l.queue_id", "contact_id", action.alias("action"),
+        F.lit(True).alias("ok"), "_l.remote_id", "_l.done_at",
+    )
+
+
+def drain(
+    spark: SparkSession, store: SyncStore, batch_size: int | None = queue.DEFAULT_BATCH_SIZE, most_rows: int = ROWS_AT_ONCE
+) -> DataFrame:
     """Run batches with no capture until the queue is empty; resumes from the last recorded run.
 
-    Every write to a table target succeeds, so each run removes exactly the rows it
-    processed; the queue is counted once and the loop stops when nothing is left.
+    Every write to a table target succeeds, so what a batch does follows from the rows before it
+    and many batches are delivered by one job.  Each batch is a run of its own: ``receipts`` say
+    which queue rows it took, ``directory_changes`` and ``state_changes`` what it left of every
+    contact it touched.  The whole tables are written, and the runs recorded, after at most
+    ``most_rows`` queue rows.
     """
     ver = current(store)
-    remaining = _read(store, "queue", ver.queue, schema_of("sync_queue")).count()
-    while remaining > 0:
-        row, ver = run_step(spark, store, None, None, batch_size, versions=ver)
-        if row[4] == 0:
-            raise RuntimeError("a drain run processed no rows")
-        remaining -= row[4]
-    return present_directory(store)
+    while True:
+        q = _read(store, "queue", ver.queue, schema_of("sync_queue"))
+        if q.isEmpty():
+            return present_directory(store)
+        ver = _deliver_batches(store, ver, q, batch_size or most_rows, most_rows)
 
 
+def _deliver_batches(store: SyncStore, ver: Versions, q: DataFrame, batch_size: int, most_rows: int) -> Versions:
+    st = _read(store, "sync_state", ver.state, schema_of("sync_state"))
+    dr = _read(store, "directory", ver.directory, DIRECTORY_DDL)
+    replayed = land(queue.replay_queue(numbered_batches(q, batch_size, ver.run_id + 1, most_rows)), "replayed")
+    done_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+    receipts, rv = store.write_next(batch_receipts(replayed, F.col("run_id"), done_at, dr), "receipts")
+
+    changes = last_changes(replayed, receipts, "run_id", "contact_id").withColumnRenamed("_rid", "remote_id")
+    changes, _ = store.write_next(changes.withColumn("gone", F.col("action") == "delete").drop("action"), "directory_changes")
+    store.write_next(changes.select("run_id", "contact_id", "remote_id", F.lit(done_at).cast("timestamp_ntz").alias("last_synced"), "gone"), "state_changes")
+
+    runs = receipts.groupBy("run_id").agg(F.count(F.lit(1)).alias("processed"))
+    last_run = runs.agg(F.max("run_id")).first()[0]
+    _, dv = store.write_next(apply_batch(dr, replayed, receipts), "directory")
+    net = net_receipts(receipts, last_run)
+    kept = state.record_deletes(state.without_empty_creates(st, net), receipts)
+    _, sv = store.write_next(state.fold_receipts(kept, net, last_run), "sync_state")
+    _, qv = store.write_next(queue.propagate_ids(queue.acknowledge(q, receipts), receipts), "queue")
+    store.record_runs(runs, ver.watermark, qv, sv, dv, rv)
+    return Versions(last_run, ver.watermark, qv, sv, dv)

@@ -57,6 +57,23 @@ def test_drain_resumes_after_stop(spark, small_queue):
     assert [r.run_id for r in runs] == list(range(len(runs)))
 
 
+def test_drain_records_every_batch_without_a_job_per_batch(spark, small_queue):
+    """Batches of one row each, in three goes; a job per batch would take many minutes."""
+    location, q = small_queue
+    n = q.count()
+    store = seeded(spark, location)
+    got = sync.drain(spark, store, 1, most_rows=n // 2)
+    want = sync.drain(spark, seeded(spark, location), None)
+    assert got.select(FIELDS).exceptAll(want.select(FIELDS)).count() == 0
+    assert want.select(FIELDS).exceptAll(got.select(FIELDS)).count() == 0
+    runs = store.runs().where("run_id > 0")
+    assert runs.count() == n and runs.where("processed != 1").count() == 0
+    assert len(store.versions("directory")) <= 4
+    ids = sync._read(store, "sync_state", sync.current(store).state, schema_of("sync_state")).where("remote_id IS NOT NULL")
+    issued = got.where("remote_id LIKE 'sw-%'")
+    assert issued.count() > 0 and issued.join(ids, ["contact_id", "remote_id"], "left_anti").count() == 0
+
+
 def test_second_run_with_no_changes_does_nothing(spark, data_root):
     location = os.path.join(data_root, "sf0.001")
     empty = spark.createDataFrame([], schema_of("sync_queue"))
