@@ -70,7 +70,9 @@ def test_drain_records_every_batch_without_a_job_per_batch(spark, small_queue):
     assert runs.count() == n and runs.where("processed != 1").count() == 0
     assert len(store.versions("directory")) <= 4
     ids = sync._read(store, "sync_state", sync.current(store).state, schema_of("sync_state")).where("remote_id IS NOT NULL")
-    issued = got.where("remote_id LIKE 'sw-%'")
+    # A contact that the state knew before keeps the id it had there.
+    known = read_table(spark, location, "sync_state").where("remote_id IS NOT NULL AND remote_id NOT IN ('', '0')")
+    issued = got.where("remote_id LIKE 'sw-%'").join(known, "contact_id", "left_anti")
     assert issued.count() > 0 and issued.join(ids, ["contact_id", "remote_id"], "left_anti").count() == 0
 
 
