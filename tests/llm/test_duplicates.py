@@ -210,8 +210,9 @@ def test_similar_lines_equal_all_pairs(documents, similarity):
     assert {r.doc_id: r.text for r in found} == want
 
 
+@pytest.mark.parametrize("posts", [None, lines.POSTS])
 @pytest.mark.parametrize("similarity", [0.8, 0.9, 0.95])
-def test_few_runs_find_most_similar_lines(spark, similarity):
+def test_few_runs_find_most_similar_lines(spark, similarity, posts):
     """Pairs of made-up lines with as many replaced words as are allowed, all with a common phrase that links no others."""
     rng = random.Random(9)
     word = lambda: f"{rng.choice('bcdfgklmnprst')}{rng.randrange(16**6):06x}".translate(str.maketrans("0123456789", "aeiouaeiou"))
@@ -223,10 +224,11 @@ def test_few_runs_find_most_similar_lines(spark, similarity):
             other[at] = word()
         pairs += [(2 * i, " ".join(body)), (2 * i + 1, " ".join(other))]
     table = spark.createDataFrame(pairs, "doc_id BIGINT, text STRING")
-    gone = {r.doc_id for r in lines.remove_similar_lines(table, similarity).where("text = ''").collect()}
+    gone = {r.doc_id for r in lines.remove_similar_lines(table, similarity, **({"posts": posts} if posts else {})).where("text = ''").collect()}
     same = sum(pairs[2 * i][1] == pairs[2 * i + 1][1] for i in range(600))
     assert all(i % 2 for i in gone)
-    assert len(gone) - same >= 0.9 * (600 - same)
+    # Unless told to post a few runs only, no pair may be missed.
+    assert len(gone) - same >= (0.9 if posts else 1) * (600 - same)
 
 
 def test_short_and_unspaced_lines(documents):
