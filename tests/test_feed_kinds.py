@@ -1,10 +1,11 @@
 """Kind-specific feed queries checked against direct ElementTree walks of the same pages."""
 
+import datetime as dt
 import math
 import xml.etree.ElementTree as ET
 
 from syncweave.operators import feed_tables
-from syncweave.sources.tables import read_table
+from syncweave.sources.tables import read_table, schema_of
 
 A = "{http://www.w3.org/2005/Atom}"
 OS = "{http://schemas.directory.example/opensearch/1.1/}"
@@ -239,3 +240,13 @@ def test_verify_directory_and_key_pages(spark, scale_dir):
         expect = sorted({n for d, n in names if d == domain and n >= "m"})[:5]
         got = [r.name for r in feed_tables.page_from_key(pages, "nickname", domain, "m", 5).orderBy("rank").collect()]
         assert got == expect
+
+
+def test_record_section_with_very_many_items(spark):
+    """A made-up care record; looking through all of it for every item would take hours."""
+    n = 5000
+    items = "".join(f"<Problem><Description><Text> p{i} </Text></Description><Status><Text>s{i}</Text></Status></Problem>" for i in range(n))
+    xml = f"<feed xmlns='http://www.w3.org/2005/Atom'><entry><id>r</id><Body><Problems>{items}</Problems><Alerts><Alert/></Alerts></Body></entry></feed>"
+    pages = spark.createDataFrame([("http://h/feeds/health/1", dt.datetime(2024, 1, 1), xml)], schema_of("feed_pages"))
+    found = feed_tables.record_sections(pages, "Conditions").orderBy("item_seq").collect()
+    assert [(r.item_seq, r.item_name, r.description, r.status) for r in found] == [(i + 1, "Problem", f"p{i}", f"s{i}") for i in range(n)]
