@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from syncweave.llm import exact_copies, lines, near_copies, passages
+from syncweave.session import CLEANUP_CONF, land
 from syncweave.operators.components import connected_components
 from syncweave.llm.shingles import shingle_set
 
@@ -231,6 +232,25 @@ def test_few_runs_find_most_similar_lines(spark, similarity, posts):
     assert len(gone) - same >= (0.9 if posts else 1) * (600 - same)
 
 
+def test_lines_show_a_part_of_their_runs(spark):
+    """Two made-up lines of 100 words that differ in every fifth one show at most 64 runs each, and one in common."""
+    one = list(range(0x10000, 0x10000 + 100))
+    two = [w + 1000 if i % 5 == 2 else w for i, w in enumerate(one)]
+    runs = lines.rare_runs(spark.createDataFrame([(1, one), (2, two)], "id BIGINT, words ARRAY<INT>"), 0.8).collect()
+    shown = [{r.run for r in runs if r.id == i} for i in (1, 2)]
+    assert shown[0] & shown[1] and max(map(len, shown)) <= 64
+
+
+def test_stored_rows_leave_no_shuffle_files(spark):
+    """Storing a table deletes what its query shuffled, and the session keeps its own setting."""
+    setting = spark.conf.get(CLEANUP_CONF)
+    tracker = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
+    before = tracker.shuffleStatuses().size()
+    assert land(spark.range(100).repartition(3, "id"), "numbers").count() == 100
+    assert tracker.shuffleStatuses().size() <= before + 1  # the count's own shuffle
+    assert spark.conf.get(CLEANUP_CONF) == setting
+
+
 def test_short_and_unspaced_lines(documents):
     """Made-up lines: short ones go only as equal copies, unspaced scripts are compared by characters."""
     chinese, changed = "今天的天气很好我们一起去公园散步吧", "今天的天气很好我们一起去花园散步吧"
