@@ -4,7 +4,8 @@ Each micro-batch of log rows captures the Individuals it names (as a run would,
 contacts and children as they are now and the remote ids as the store holds them), appends
 them to the queue, and drains the whole queue into the directory table.  Stream offsets
 replace the time watermark, so a row stamped long ago is still taken exactly once.  A
-replayed micro-batch finds its run already recorded and is skipped.
+replayed micro-batch finds its run already recorded and is skipped.  Tables are joined by
+shuffles alone, so what reaches the driver does not grow with the number of micro-batches.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql.types import StructType
 from syncweave.operators import capture, entries
 from syncweave.plans import sync
 from syncweave.plans.store import SyncStore
+from syncweave.session import shuffled_joins
 from syncweave.sources.tables import Sources, schema_of
 from syncweave.streaming.common import landing_stream, read_batches, start, write_batch
 
@@ -45,10 +47,11 @@ def sync_batch(
     live = Sources(
         sources.contacts, sources.change_log, sources.emails, sources.phones, sources.group_members, state_now
     )
-    captured = capture.enrich(base, live).persist()
-    write_batch(captured.select("contact_id"), seen_root, batch_id)
-    sync.run_once(spark, store, None, None, None, captured_rows=captured)
-    captured.unpersist()
+    with shuffled_joins(spark):
+        captured = capture.enrich(base, live).persist()
+        write_batch(captured.select("contact_id"), seen_root, batch_id)
+        sync.run_once(spark, store, None, None, None, captured_rows=captured)
+        captured.unpersist()
 
 
 def run_sync_stream(

@@ -12,11 +12,12 @@ from compare import diff
 from syncweave.operators import capture, feed_tables, history, mailing
 from syncweave.operators.entries import directory_fields
 from syncweave.plans import directory_jobs as dj
-from syncweave.plans import schedule
+from syncweave.plans import schedule, sync
 from syncweave.plans.change_store import ChangeStore
+from syncweave.plans.store import SyncStore
 from syncweave.session import scratch_path
-from syncweave.sources.tables import read_sources, read_table
-from syncweave.streaming import group_stream
+from syncweave.sources.tables import Sources, read_sources, read_table, schema_of
+from syncweave.streaming import group_stream, sync_stream
 
 
 def rows(spark, location, table):
@@ -90,6 +91,34 @@ def test_group_stream_captures_what_one_group_run_does(spark, scale_dir, tmp_pat
     )
 
 
+def test_sync_stream_sends_no_table_through_the_driver(spark, tmp_path, monkeypatch):
+    table = lambda name, *found: spark.createDataFrame(found, schema_of(name))
+    people = [(i, "Individual", f"First{i}", "Last", None, None, i == 3) for i in range(1, 6)]
+    day = dt.datetime(2020, 1, 1)
+    sources = Sources(
+        table("contacts", *people), table("change_log"), table("emails", (1, 1, "one@example.org", 1, True)),
+        table("phones"), table("group_members"), table("sync_state", (3, "r3", day)),
+    )
+    for part in ((1, 2, 3), (2, 4)):
+        log = [(10 * part[0] + i, "crm_contact", i, None, day, None) for i in part]
+        table("change_log", *log).coalesce(1).write.mode("append").parquet(str(tmp_path / "log"))
+    store = SyncStore(spark, scratch_path(spark, "stream"))
+    sync.seed(store, table("sync_queue"), sources.sync_state)
+    store.record_run(0, None, 0, 0, 0, 0, 0)
+    plans, write = [], SyncStore.write
+
+    def watched(self, df, name, version):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(self, df, name, version)
+
+    monkeypatch.setattr(SyncStore, "write", watched)
+    found = sync_stream.run_sync_stream(spark, str(tmp_path / "log"), sources, store, str(tmp_path / "checkpoint"))
+    assert {r.contact_id: (r.present, r.given_name) for r in found.collect()} == {
+        1: (True, "First1"), 2: (True, "First2"), 3: (False, None), 4: (True, "First4")
+    }
+    assert len(plans) == 10 and any("Join" in p for p in plans) and not any("Broadcast" in p for p in plans)
+
+
 def test_presence_history_equals_a_plain_walk(spark, scale_dir):
     steps = defaultdict(list)
     for r in set(rows(spark, scale_dir, "sync_receipts")):
