@@ -84,8 +84,10 @@ def repeats(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
 
     named = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
     held = land(named.mapInPandas(cut, "doc_id BIGINT, digest BIGINT"), "chunks")
-    shared = held.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first != last")
-    return held.join(shared.select("digest", "first"), "digest").where("doc_id != first").select("doc_id", "digest")
+    firsts = held.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first != last")
+    # Stored before the join, so that the chunks are not on disk as shuffled for both.
+    shared = land(firsts.select("digest", "first"), "shared-chunks")
+    return held.join(shared, "digest").where("doc_id != first").select("doc_id", "digest")
 
 
 def remove_repeated_passages(docs: DataFrame, least: int = LEAST_WORDS, removed: str = "removed") -> DataFrame:

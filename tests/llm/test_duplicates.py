@@ -151,6 +151,13 @@ def test_new_text_of_known_phrases_stays(documents):
     assert {r.doc_id: r.text for r in passages.remove_repeated_passages(documents(rows)).collect()} == dict(rows)
 
 
+def test_chunks_are_grouped_and_cleared_away_before_they_are_joined(documents):
+    text = prose(random.Random(5), 80)
+    found = passages.repeats(documents([(1, text), (2, text), (3, "other words")]))
+    assert "Aggregate" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {r.doc_id for r in found.collect()} == {2}
+
+
 def test_sequences_cover_a_run_to_its_ends():
     words = np.random.default_rng(2).integers(1, 2**63, 300, dtype=np.uint64)
     starts, digests = passages.chunks(words)
