@@ -248,6 +248,25 @@ def test_lines_show_a_part_of_their_runs(spark):
     assert shown[0] & shown[1] and max(map(len, shown)) <= 64
 
 
+def test_a_common_passage_costs_no_pair_per_pair(documents, monkeypatch):
+    """Made-up lines of one passage and 15 words of their own: few pairs are compared, and the two similar ones are found."""
+    rng = random.Random(10)
+    word = lambda: "".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(8))
+    passage = " ".join(word() for _ in range(40))
+    own = [[word() for _ in range(15)] for _ in range(400)]
+    own.append([*own[7][:10], *(word() for _ in range(5))])
+    compared, confirmed = [], lines.confirmed
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return confirmed(pairs, *rest)
+
+    monkeypatch.setattr(lines, "confirmed", counted)
+    found = lines.remove_similar_lines(documents([(i, f"{passage} {' '.join(words)}") for i, words in enumerate(own)])).collect()
+    assert [r.doc_id for r in found if r.dropped] == [400]
+    assert sum(compared) <= 3 * len(own)
+
+
 def test_stored_rows_leave_no_shuffle_files(spark):
     """Storing a table deletes what its query shuffled, and the session keeps its own setting."""
     setting = spark.conf.get(CLEANUP_CONF)
